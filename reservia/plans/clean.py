@@ -220,3 +220,115 @@ def run_clean_bookings(spark: SparkSession, data_dir: str, out_path: str) -> Dat
         own["unpaired_nombre_hotel"], own["unpaired_id_hotel"],
     )
     return spark.read.parquet(out_path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent SQL statement of the cleaning job, for DuckDB over the same
+# tables. It ends in CTEs ``listings`` (extracted cards) and ``clean``.
+
+
+def _sd(c: str) -> str:
+    return f"(case when regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') then try_cast({c} as date) end)"
+
+
+def _text_sql(fragment: str) -> str:
+    t = f"regexp_replace({fragment}, '<[^>]*>', '', 'g')"
+    for entity, char in HTML_ENTITIES_SQL:
+        t = f"replace({t}, '{entity}', '{char}')"
+    return t
+
+
+# Entity decoding of listing names, in the same order as the extractor.
+HTML_ENTITIES_SQL = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "''"), ("&nbsp;", " "), ("&amp;", "&")]
+
+
+def _lines_sql(text: str) -> str:
+    return f"list_filter(string_split_regex({text}, '\\r?\\n'), lambda x: not regexp_full_match(x, '\\s*'))"
+
+
+LISTINGS_SQL_BODY = f"""
+cards as (
+  select page_id, fecha_escrapeo, ciudad,
+         unnest(regexp_extract_all(html, '(?s)<article\\s+class="hotel-card"\\s*>(.*?)</article>', 1)) as card,
+         generate_subscripts(regexp_extract_all(html, '(?s)<article\\s+class="hotel-card"\\s*>(.*?)</article>', 1), 1) as position
+  from paginas_competencia),
+cardtext as (
+  select page_id, cast(position as int) as position, fecha_escrapeo, ciudad,
+         {_lines_sql(_text_sql("regexp_extract(card, '(?s)<h3\\s+class=\"card-name\"\\s*>(.*?)</h3>', 1)"))} as name_lines,
+         trim({_text_sql("regexp_extract(card, '(?s)class=\"card-score\"\\s*>(.*?)</', 1)")}) as score,
+         {_lines_sql(_text_sql("regexp_extract(card, '(?s)<div\\s+class=\"card-price\"\\s*>(.*?)</div>', 1)"))} as price_lines
+  from cards),
+priced as (
+  select *, replace(replace(regexp_replace(price_lines[-1], '[\\s€]', '', 'g'), '.', ''), ',', '.') as p from cardtext),
+listings as (
+  select page_id, position, trim(name_lines[1]) as nombre_hotel,
+         try_cast(trim(split_part(score, '/', 1)) as double) as rating,
+         case when regexp_full_match(p, '-?[0-9]+(\\.[0-9]+)?') then try_cast(p as decimal(12,2)) end as precio_noche,
+         fecha_escrapeo, ciudad
+  from priced)
+"""
+
+EXTRACT_COMPETITOR_LISTINGS_SQL = "with " + LISTINGS_SQL_BODY + " select * from listings"
+
+CLEAN_SQL_BODY = "with " + LISTINGS_SQL_BODY + f"""
+, latest as (select * from reservas_brutas
+             qualify row_number() over (partition by id_reserva order by fecha_carga desc) = 1),
+stays as (select max({_sd('inicio_estancia')}) as si, max({_sd('final_estancia')}) as sf from reservas_brutas),
+k as (select id_reserva, nombre, apellido, lower(nombre) || '.' || lower(apellido) as key
+      from reservas_brutas where nombre is not null and apellido is not null),
+kf as (select key, nombre, apellido, id_reserva from k
+       qualify row_number() over (partition by key order by id_reserva, nombre, apellido) = 1),
+keys as (select key, 'C' || cast(row_number() over (order by id_reserva, key) - 1 as varchar)
+                || coalesce(substr(lower(nombre), 1, 1), '') || coalesce(substr(lower(apellido), 1, 1), '') as cid
+         from kf),
+own_raw as (select * from reservas_brutas where competencia = false),
+own_names as (select nombre_hotel, row_number() over (order by min(id_reserva), nombre_hotel) as rank
+              from own_raw where nombre_hotel is not null and nombre_hotel <> '' group by nombre_hotel),
+own_ids as (select id_hotel, row_number() over (order by min(id_reserva), id_hotel) as rank
+            from own_raw where id_hotel is not null group by id_hotel),
+pairs as (select nombre_hotel, id_hotel from own_names join own_ids using (rank)),
+ratings as (select nombre_hotel, case when count(estrellas) > 0 then
+              ((20 * sum(estrellas) + count(estrellas)) // (2 * count(estrellas))) / 10.0 end as valoracion
+            from latest where competencia = false and nombre_hotel is not null and nombre_hotel <> ''
+            group by nombre_hotel),
+prices as (select nombre_hotel, {_sd('fecha_reserva')} as d,
+                  sum(cast(round(precio_noche * 100) as bigint)) as s, count(precio_noche) as n
+           from latest where competencia = false group by nombre_hotel, d),
+last_day as (select max(fecha_escrapeo) as day from listings),
+names as (select * from listings where fecha_escrapeo = (select day from last_day) and nombre_hotel is not null
+          qualify row_number() over (partition by nombre_hotel order by page_id, position) = 1),
+ranked_names as (select *, row_number() over (order by page_id, position) as rank from names),
+comp_ids as (select id_hotel, row_number() over (order by min(id_reserva), id_hotel) as rank
+             from latest where competencia = true and id_hotel is not null group by id_hotel),
+comp as (select i.id_hotel, n.nombre_hotel, n.rating, n.precio_noche, n.fecha_escrapeo, n.ciudad
+         from comp_ids i join ranked_names n using (rank)),
+clean as (
+  select l.id_reserva, keys.cid as id_cliente_unico, l.nombre, l.apellido, l.mail,
+         lower(l.nombre) || '.' || lower(l.apellido) as nombre_apellido, l.competencia,
+         cast(case when l.competencia then l.id_hotel when not l.competencia then p.id_hotel else l.id_hotel end as bigint) as id_hotel,
+         case when l.competencia then c.nombre_hotel else l.nombre_hotel end as nombre_hotel,
+         cast(case when l.competencia then c.rating when not l.competencia then r.valoracion end as double) as valoracion,
+         case when l.competencia then c.fecha_escrapeo else {_sd('l.fecha_reserva')} end as fecha_reserva,
+         coalesce({_sd('l.inicio_estancia')}, stays.si) as inicio_estancia,
+         coalesce({_sd('l.final_estancia')}, stays.sf) as final_estancia,
+         case when l.competencia then cast(c.precio_noche as decimal(16,4))
+              else coalesce(cast(l.precio_noche as decimal(16,4)),
+                            case when m.n > 0 then cast(sign(m.s) * ((2 * abs(m.s) + m.n) // (2 * m.n)) / 100.0 as decimal(16,4)) end)
+         end as precio_noche,
+         case when l.competencia then c.ciudad else l.ciudad end as ciudad
+  from latest l cross join stays
+  left join keys on keys.key = lower(l.nombre) || '.' || lower(l.apellido)
+  left join pairs p on l.competencia = false and p.nombre_hotel = l.nombre_hotel
+  left join ratings r on l.competencia = false and r.nombre_hotel = l.nombre_hotel
+  left join prices m on l.competencia = false and m.nombre_hotel is not distinct from l.nombre_hotel
+                    and m.d = {_sd('l.fecha_reserva')}
+  left join comp c on l.competencia = true and c.id_hotel = l.id_hotel)
+"""
+
+CLEAN_BOOKINGS_SQL = CLEAN_SQL_BODY + " select * from clean"
+
+FILL_COMPETITORS_SQL = CLEAN_SQL_BODY + """
+select l.id_reserva, l.id_hotel, c.nombre_hotel, c.rating as valoracion, c.precio_noche,
+       c.fecha_escrapeo as fecha_reserva, c.ciudad
+from latest l left join comp c on c.id_hotel = l.id_hotel where l.competencia = true
+"""

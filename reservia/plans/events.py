@@ -92,3 +92,102 @@ def run_select_weekend_events(spark: SparkSession, data_dir: str, out_path: str)
     """Write the selected events as a stage table and return it re-read."""
     write_table(select_weekend_events(spark, data_dir), out_path)
     return spark.read.parquet(out_path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent SQL statements of the same jobs, for DuckDB over the same tables.
+
+
+def _ts_sql(c: str) -> str:
+    return (
+        f"(case when regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+        f"\\.[0-9]{{1,6}}') then try_cast({c} as timestamp) end)"
+    )
+
+
+def _dmy_sql(t: str) -> str:
+    return (
+        f"(case when regexp_full_match(trim({t}), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') then "
+        f"try_cast(split_part(trim({t}), '/', 3) || '-' || lpad(split_part(trim({t}), '/', 2), 2, '0') || '-' || "
+        f"lpad(split_part(trim({t}), '/', 1), 2, '0') as date) end)"
+    )
+
+
+_GRAPH = """
+g as (select doc_id, descargado_en, unnest(graph) as e, generate_subscripts(graph, 1) as position from eventos_api)
+"""
+
+_FIELDS = f"""
+       e.id as id, e.title as title, e.link as link, {_ts_sql('e.dtstart')} as dtstart, {_ts_sql('e.dtend')} as dtend,
+       e."time" as "time", e."excluded-days" as excluded_days, e.recurrence."days" as recurrence_days,
+       e.recurrence.frequency as frequency, cast(e.recurrence."interval" as int) as interval_weeks,
+       e.address.area.locality as locality, e.address.area."postal-code" as postal_code,
+       e.address.area."street-address" as street_address, e.organization."organization-name" as organization_name
+"""
+
+_CURRENT = "with " + _GRAPH + f"""
+, cur as (
+  select descargado_en, e, {_FIELDS}, count(distinct doc_id) over (partition by e.id) as n_documents
+  from g where e.id is not null
+  qualify row_number() over (partition by e.id order by descargado_en desc, doc_id desc, position) = 1)
+"""
+
+READ_EVENT_GRAPH_SQL = "with " + _GRAPH + f"""
+select doc_id, cast(position as int) as position, descargado_en, {_FIELDS} from g
+"""
+
+FLATTEN_EVENTS_SQL = _CURRENT + """
+select id, descargado_en, title, link, dtstart, dtend, "time", excluded_days, recurrence_days, frequency,
+       interval_weeks, locality, postal_code, street_address, organization_name, n_documents
+from cur
+"""
+
+_W0 = "timestamp '2025-03-01 00:00:00'"
+_TOUCH = f"dtstart is not null and dtend is not null and dtstart <= {_W0} + interval 2 day and dtend >= {_W0}"
+# Weekday codes of the default window days (2025-03-01 is a Saturday).
+_CODES = "['SA', 'SU']"
+
+EVENTS_IN_WINDOW_SQL = _CURRENT + f"select id, dtstart, dtend from cur where {_TOUCH}"
+
+RECURRENCE_FILTER_SQL = _CURRENT + f"""
+select id, dtstart, dtend, recurrence_days from cur
+where {_TOUCH} and case when recurrence_days is not null
+  then list_has_any(list_transform(string_split(recurrence_days, ','), lambda x: upper(trim(x))), {_CODES})
+  else dtstart >= {_W0} end
+"""
+
+EXCLUDED_DAYS_FILTER_SQL = _CURRENT + f"""
+, m as (select id, excluded_days, list_sort(list_distinct(list_filter(
+          list_transform(string_split(coalesce(excluded_days, ''), ';'), lambda t: {_dmy_sql('t')}),
+          lambda d: d is not null and d in (date '2025-03-01', date '2025-03-02')))) as matched
+        from cur)
+select id, excluded_days, matched from m where len(matched) > 0
+"""
+
+
+def weekend_events_sql() -> str:
+    """SQL body ending in a CTE ``sel`` of the selected weekend events."""
+    codes = "[upper(substr(strftime(d0, '%a'), 1, 2)), upper(substr(strftime(d0 + 1, '%a'), 1, 2))]"
+    return _CURRENT + f"""
+, w as (select cast(d0 as timestamp) as w0, d0, {codes} as codes
+        from (select max(case when regexp_full_match(inicio_estancia, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                          then try_cast(inicio_estancia as date) end) as d0 from reservas_brutas)),
+sel as (
+  select id as id_evento, title as nombre_evento, link as url_evento,
+         case when e.address.area is null then 'Sin información' else e.address.area."postal-code" end as codigo_postal,
+         case when e.address.area is null then 'Sin información' else e.address.area."street-address" end as direccion,
+         case when "time" = '' then 'Sin información' else "time" end as horario,
+         dtstart as fecha_inicio, dtend as fecha_fin,
+         case when e.organization is null then 'Sin información' else e.organization."organization-name" end as organizacion,
+         coalesce(nullif(regexp_extract(locality, '^\\s*(\\S+)', 1), ''), 'MADRID') as ciudad
+  from cur, w
+  where dtstart is not null and dtend is not null and dtstart <= w.w0 + interval 2 day and dtend >= w.w0
+    and case when recurrence_days is not null
+          then list_has_any(list_transform(string_split(recurrence_days, ','), lambda x: upper(trim(x))), w.codes)
+          else dtstart >= w.w0 end
+    and len(list_filter(list_transform(string_split(coalesce(excluded_days, ''), ';'), lambda t: {_dmy_sql('t')}),
+              lambda d: d is not null and (d = w.d0 or d = w.d0 + 1))) = 0)
+"""
+
+
+SELECT_WEEKEND_EVENTS_SQL = weekend_events_sql() + " select * from sel"

@@ -231,3 +231,135 @@ def quarantine_bad_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows breaking validity rules, each with its sorted reasons."""
     _, bad = quarantine_split(spark, data_dir)
     return bad.select("id_reserva", "fecha_carga", "reasons")
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent SQL statements of the same jobs, for DuckDB over the same tables.
+
+
+def strict_date_sql(c: str) -> str:
+    """SQL text of the strict yyyy-MM-dd date parse."""
+    return f"(case when regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') then try_cast({c} as date) end)"
+
+
+LATEST_SQL = """
+latest as (select * from reservas_brutas
+           qualify row_number() over (partition by id_reserva order by fecha_carga desc) = 1)
+"""
+
+DEDUP_ROWS_SQL = "select distinct * from reservas_brutas"
+
+LATEST_BOOKING_VERSION_SQL = "with " + LATEST_SQL + " select * from latest"
+
+DUP_ROW_COUNT_SQL = """
+with d as (select *, count(*) as c from reservas_brutas group by all),
+i as (select id_reserva, count(*) as v from d group by id_reserva)
+select (select sum(c) from d) as rows, (select count(*) from d) as distinct_rows,
+       (select sum(c) - count(*) from d) as duplicate_rows,
+       (select count(id_reserva) from i) as distinct_ids,
+       (select count(*) from i where id_reserva is not null and v > 1) as repeated_ids
+"""
+
+PARSE_BOOKING_DATES_SQL = f"""
+select distinct id_reserva, fecha_carga, {strict_date_sql('fecha_reserva')} as fecha_reserva,
+       {strict_date_sql('inicio_estancia')} as inicio_estancia, {strict_date_sql('final_estancia')} as final_estancia
+from reservas_brutas
+"""
+
+CONSTANT_STAY_DATES_SQL = f"""
+select max({strict_date_sql('inicio_estancia')}) as inicio_estancia,
+       max({strict_date_sql('final_estancia')}) as final_estancia
+from reservas_brutas
+"""
+
+NAME_KEY_SQL = """
+select distinct nombre, apellido, lower(nombre) || '.' || lower(apellido) as nombre_apellido from reservas_brutas
+"""
+
+CLIENT_SURROGATE_ID_SQL = """
+with k as (select id_reserva, nombre, apellido, lower(nombre) || '.' || lower(apellido) as key
+           from reservas_brutas where nombre is not null and apellido is not null),
+f as (select key, nombre, apellido, id_reserva from k
+      qualify row_number() over (partition by key order by id_reserva, nombre, apellido) = 1),
+r as (select key, nombre, apellido, row_number() over (order by id_reserva, key) - 1 as n from f)
+select key as nombre_apellido, n,
+       'C' || cast(n as varchar) || coalesce(substr(lower(nombre), 1, 1), '') || coalesce(substr(lower(apellido), 1, 1), '')
+       as id_cliente_unico
+from r
+"""
+
+PAIR_HOTEL_IDS_SQL = """
+with own as (select * from reservas_brutas where competencia = false),
+n as (select nombre_hotel, row_number() over (order by min(id_reserva), nombre_hotel) as rank
+      from own where nombre_hotel is not null and nombre_hotel <> '' group by nombre_hotel),
+i as (select id_hotel, row_number() over (order by min(id_reserva), id_hotel) as rank
+      from own where id_hotel is not null group by id_hotel)
+select rank, nombre_hotel, id_hotel from n join i using (rank)
+"""
+
+HOTEL_RATING_SQL = "with " + LATEST_SQL + """
+, s as (select nombre_hotel, sum(estrellas) as s, count(estrellas) as n from latest
+        where competencia = false and nombre_hotel is not null and nombre_hotel <> '' group by nombre_hotel)
+select nombre_hotel, case when n > 0 then ((20 * s + n) // (2 * n)) / 10.0 end as valoracion, n from s
+"""
+
+IMPUTE_PRICE_SQL = "with " + LATEST_SQL + f"""
+, o as (select *, {strict_date_sql('fecha_reserva')} as d from latest where competencia = false),
+m as (select nombre_hotel, d, sum(cast(round(precio_noche * 100) as bigint)) as s, count(precio_noche) as n
+      from o group by nombre_hotel, d)
+select o.id_reserva,
+       case when o.precio_noche is not null then cast(o.precio_noche as decimal(16,4))
+            when o.d is not null and m.n > 0
+            then cast(sign(m.s) * ((2 * abs(m.s) + m.n) // (2 * m.n)) / 100.0 as decimal(16,4)) end as precio_noche,
+       o.precio_noche is null and o.d is not null and coalesce(m.n, 0) > 0 as imputed
+from o left join m on o.nombre_hotel is not distinct from m.nombre_hotel and o.d is not distinct from m.d
+"""
+
+
+def _fd_sql(check: str, left: str, right: str, where: str) -> str:
+    return f"""
+select '{check}' as "check", cast({left} as varchar) as value, count(distinct {right}) as n from r
+where {where} and {left} is not null and cast({left} as varchar) <> '' and {right} is not null and cast({right} as varchar) <> ''
+group by {left} having count(distinct {right}) > 1"""
+
+
+FD_VIOLATIONS_SQL = (
+    "with r as (select *, lower(nombre) || '.' || lower(apellido) as k from reservas_brutas)"
+    + _fd_sql("names_per_client_id", "id_cliente", "k", "true")
+    + " union all " + _fd_sql("client_ids_per_name", "k", "id_cliente", "true")
+    + " union all " + _fd_sql("names_per_hotel_id", "id_hotel", "nombre_hotel", "competencia = false")
+    + " union all " + _fd_sql("hotel_ids_per_name", "nombre_hotel", "id_hotel", "competencia = false")
+)
+
+CARDINALITY_REPORT_SQL = """
+with r as (select *, lower(nombre) || '.' || lower(apellido) as k from reservas_brutas)
+select count(distinct id_cliente) as client_ids, count(distinct mail) as mails, count(distinct k) as name_keys,
+       count(distinct case when id_cliente is not null and k is not null then id_cliente || chr(1) || k end) as id_name_pairs,
+       count(distinct nombre_hotel) filter (where competencia = false and nombre_hotel <> '') as own_hotel_names,
+       count(distinct id_hotel) filter (where competencia = false) as own_hotel_ids,
+       count(distinct id_hotel) filter (where competencia = true) as competitor_hotel_ids
+from r
+"""
+
+HOTEL_MAIN_ID_SQL = "with " + LATEST_SQL + """
+, c as (select nombre_hotel, id_hotel, count(*) as n from latest
+        where competencia = false and nombre_hotel is not null and nombre_hotel <> '' and id_hotel is not null
+        group by nombre_hotel, id_hotel),
+t as (select nombre_hotel, sum(n) as total from c group by nombre_hotel)
+select c.nombre_hotel, c.id_hotel, c.n, t.total, c.n / t.total as share
+from c join t using (nombre_hotel)
+qualify row_number() over (partition by c.nombre_hotel order by c.n desc, c.id_hotel) = 1
+"""
+
+QUARANTINE_BAD_BOOKINGS_SQL = f"""
+with r as (select id_reserva, fecha_carga, list_sort(list_distinct(list_filter([
+    case when fecha_reserva is not null and {strict_date_sql('fecha_reserva')} is null then 'fecha_reserva' end,
+    case when inicio_estancia is not null and {strict_date_sql('inicio_estancia')} is null then 'inicio_estancia' end,
+    case when final_estancia is not null and {strict_date_sql('final_estancia')} is null then 'final_estancia' end,
+    case when mail is null or not contains(mail, '@') then 'mail' end,
+    case when precio_noche < 0 then 'precio_noche' end,
+    case when {strict_date_sql('final_estancia')} < {strict_date_sql('inicio_estancia')} then 'estancia' end,
+    case when competencia is null then 'competencia' end], lambda x: x is not null))) as reasons
+  from reservas_brutas)
+select id_reserva, fecha_carga, reasons from r where len(reasons) > 0
+"""

@@ -336,3 +336,114 @@ def run_merge_into(spark: SparkSession, target_path: str, source: DataFrame) ->
     merged = merge_bookings(target, source.select(*target.columns))
     replace_table(merged, target_path)
     return spark.read.parquet(target_path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Independent SQL statements of the dimension and fact jobs, for DuckDB.
+
+_CITIES = """
+, city_names as (select trim(ciudad) as c from reservas_brutas where competencia = false
+                 union all select trim(ciudad) from paginas_competencia),
+cities as (select cast(row_number() over (order by nombre_ciudad) as int) as id_ciudad, nombre_ciudad
+           from (select distinct upper(substr(c, 1, 1)) || lower(substr(c, 2)) as nombre_ciudad
+                 from city_names where c is not null and c <> ''))
+"""
+
+_HOTELS = """
+, hotel_rows as (
+  select nombre_hotel, competencia, max(valoracion) as valoracion,
+         max(case when trim(ciudad) <> '' then upper(substr(trim(ciudad), 1, 1)) || lower(substr(trim(ciudad), 2)) end) as c
+  from clean where nombre_hotel is not null and nombre_hotel <> '' group by nombre_hotel, competencia),
+hotels as (
+  select cast(row_number() over (order by h.competencia, h.nombre_hotel) as int) as id_hotel, h.nombre_hotel,
+         h.competencia, cast(h.valoracion as double) as valoracion, ci.id_ciudad
+  from hotel_rows h left join cities ci on ci.nombre_ciudad = h.c)
+"""
+
+DIM_CITY_SQL = "with x as (select 1)" + _CITIES + " select id_ciudad, nombre_ciudad from cities"
+
+DIM_HOTELS_SQL = clean.CLEAN_SQL_BODY + _CITIES + _HOTELS + " select * from hotels"
+
+DIM_CLIENTS_SQL = clean.CLEAN_SQL_BODY + """
+select id_cliente_unico as id_cliente, nombre, apellido, mail from clean where id_cliente_unico is not null
+qualify row_number() over (partition by id_cliente_unico order by id_reserva, nombre, apellido, mail) = 1
+"""
+
+FACT_BOOKINGS_SQL = clean.CLEAN_SQL_BODY + _CITIES + _HOTELS + """
+select c.id_reserva, c.fecha_reserva, c.inicio_estancia, c.final_estancia, cast(c.precio_noche as double) as precio_noche,
+       c.id_cliente_unico as id_cliente, h.id_hotel
+from clean c left join hotels h on h.nombre_hotel = c.nombre_hotel and h.competencia = c.competencia
+"""
+
+DIM_EVENTS_SQL = events.weekend_events_sql() + _CITIES + """
+select cast(row_number() over (order by cast(s.id_evento as varchar)) as int) as id_evento,
+       cast(s.id_evento as varchar) as source_id,
+       upper(substr(s.nombre_evento, 1, 1)) || lower(substr(s.nombre_evento, 2)) as nombre_evento,
+       s.url_evento, s.codigo_postal, s.direccion, s.horario, cast(s.fecha_inicio as date) as fecha_inicio,
+       cast(s.fecha_fin as date) as fecha_fin, s.organizacion, ci.id_ciudad
+from sel s left join cities ci on ci.nombre_ciudad = upper(substr(s.ciudad, 1, 1)) || lower(substr(s.ciudad, 2))
+"""
+
+CONSTRAINT_AUDIT_SQL = """
+with pk as (
+  select 'pk_ciudad' as rule, coalesce(sum(n) filter (where k is null or n > 1), 0) as v
+  from (select id_ciudad as k, count(*) as n from dw_ciudad group by 1)
+  union all select 'pk_eventos', coalesce(sum(n) filter (where k is null or n > 1), 0)
+  from (select id_evento as k, count(*) as n from dw_eventos group by 1)
+  union all select 'pk_hoteles', coalesce(sum(n) filter (where k is null or n > 1), 0)
+  from (select id_hotel as k, count(*) as n from dw_hoteles group by 1)
+  union all select 'pk_clientes', coalesce(sum(n) filter (where k is null or n > 1), 0)
+  from (select id_cliente as k, count(*) as n from dw_clientes group by 1)
+  union all select 'pk_reservas', coalesce(sum(n) filter (where k is null or n > 1), 0)
+  from (select id_reserva as k, count(*) as n from dw_reservas group by 1)
+  union all select 'unique_mail', coalesce(sum(n) filter (where n > 1), 0)
+  from (select mail, count(*) as n from dw_clientes where mail is not null group by 1)
+  union all select 'mail_at', count(*) from dw_clientes where mail is not null and not contains(mail, '@')
+  union all select 'valoracion_range', count(*) from dw_hoteles where valoracion < 1 or valoracion > 5
+  union all select 'precio_noche_min', count(*) from dw_reservas where precio_noche < 0
+  union all select 'fk_eventos_ciudad', count(*) from dw_eventos
+    where id_ciudad is not null and id_ciudad not in (select id_ciudad from dw_ciudad where id_ciudad is not null)
+  union all select 'fk_hoteles_ciudad', count(*) from dw_hoteles
+    where id_ciudad is not null and id_ciudad not in (select id_ciudad from dw_ciudad where id_ciudad is not null)
+  union all select 'fk_reservas_cliente', count(*) from dw_reservas
+    where id_cliente is not null and id_cliente not in (select id_cliente from dw_clientes where id_cliente is not null)
+  union all select 'fk_reservas_hotel', count(*) from dw_reservas
+    where id_hotel is not null and id_hotel not in (select id_hotel from dw_hoteles where id_hotel is not null))
+select rule, cast(v as bigint) as violations from pk
+"""
+
+
+def _kv(table: str, key: str) -> str:
+    return f"""
+select '{table}' as table_name, cast({key} as varchar) as key_value, sum(c) as n, count(*) as distinct_rows
+from (select *, count(*) as c from {table} group by all) group by {key}
+having {key} is null or sum(c) > 1"""
+
+
+KEY_VIOLATIONS_SQL = " union all ".join(_kv(t, k) for t, k in PRIMARY_KEYS.items())
+
+
+def _orphan_sql(fk: ForeignKey) -> str:
+    return f"""
+select '{fk.table}' as table_name, cast({fk.row_key} as varchar) as row_key, '{fk.column}' as fk_column,
+       cast({fk.column} as varchar) as fk_value
+from {fk.table} where {fk.column} is not null
+  and {fk.column} not in (select {fk.parent_key} from {fk.parent} where {fk.parent_key} is not null)"""
+
+
+FK_ORPHANS_SQL = " union all ".join(_orphan_sql(fk) for fk in FOREIGN_KEYS.values())
+
+DEDUP_WAREHOUSE_BOOKINGS_SQL = """
+with d as (select distinct * from dw_reservas where id_reserva is not null),
+ok as (select id_reserva from d group by id_reserva having count(*) = 1)
+select d.* from d join ok using (id_reserva)
+"""
+
+MERGE_NEW_BOOKINGS_SQL = FACT_BOOKINGS_SQL.replace(
+    "\nselect c.id_reserva,", "\n, src as (select c.id_reserva,", 1
+).rstrip() + """)
+select * from src
+union all
+select * from (select distinct * from dw_reservas) t
+where t.id_reserva is null or t.id_reserva not in (select id_reserva from src where id_reserva is not null)
+"""
