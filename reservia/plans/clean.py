@@ -28,6 +28,7 @@ from reservia.functions.text import name_key
 from reservia.operators import cleaning, entities
 from reservia.operators.ranking import global_row_number
 from reservia.plans import raw_feed
+from reservia.session import materialize
 from reservia.sinks import write_table
 from reservia.sources.listings import extract_listings
 from reservia.sources.tables import read_table, require_columns
@@ -120,7 +121,7 @@ def competitor_fill(latest: DataFrame, listings: DataFrame) -> DataFrame:
 
 def fill_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competitor bookings filled from scraped listings paired by order."""
-    latest = raw_feed.latest_bookings(spark, data_dir)
+    latest = materialize(raw_feed.competitor_rows(raw_feed.latest_bookings(spark, data_dir)), "latest_competitor_bookings")
     return competitor_fill(latest, extract_competitor_listings(spark, data_dir))
 
 
@@ -135,7 +136,8 @@ def unpaired_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_from(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """The cleaning chain over a raw feed and extracted listings (see module docstring)."""
     require_columns(raw, REQUIRED_RAW, "raw bookings")
-    latest = cleaning.latest_version(raw, "id_reserva", "fecha_carga")
+    # The latest versions feed five branches below; they are computed once.
+    latest = materialize(cleaning.latest_version(raw, "id_reserva", "fecha_carga"), "latest_bookings")
     stays = cleaning.constant_values(raw, raw_feed.STAY_COLUMNS)
 
     b = cleaning.parse_dates(latest, raw_feed.DATE_COLUMNS)

@@ -215,8 +215,8 @@ def cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cardinality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimates (1% relative standard deviation) of the cardinality report."""
-    return entities.distinct_counts(raw_bookings(spark, data_dir), _cardinality_measures(), approx_rsd=0.01)
+    """HyperLogLog++ estimates (1.5% relative standard deviation, so 5% is beyond 3 deviations) of the cardinality report."""
+    return entities.distinct_counts(raw_bookings(spark, data_dir), _cardinality_measures(), approx_rsd=0.015)
 
 
 # ---------------------------------------------------------------- validity

@@ -20,7 +20,7 @@ from reservia.operators.lookup import resolve_fk
 from reservia.operators.quality import ForeignKey
 from reservia.operators.ranking import global_row_number
 from reservia.plans import clean, events, raw_feed
-from reservia.session import scratch_dir
+from reservia.session import materialize, scratch_dir
 from reservia.sinks import replace_table, write_table
 from reservia.sources.tables import read_table
 
@@ -135,7 +135,8 @@ def facts_from(cleaned: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = clean.clean_bookings(spark, data_dir)
+    # The cleaned table feeds both the hotel dimension and the facts.
+    cleaned = materialize(clean.clean_bookings(spark, data_dir), "clean_bookings")
     return facts_from(cleaned, hotels_from(cleaned, dim_city(spark, data_dir)))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,3 +35,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` inside a data folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and return it read back.
+
+    Used where one intermediate table feeds several branches of a job: the
+    branches then scan the written columns (with column pruning) instead of
+    each recomputing the shuffles that produced it, and the lineage is cut so
+    a lost executor does not replay them.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
