@@ -133,6 +133,29 @@ def unpaired_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.unpaired_counts(ids, names, "id_hotel", "nombre_hotel")
 
 
+def unpaired_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values left without a partner by the rank pairings: one row per side (pairing, side, unpaired)."""
+    own = raw_feed.unpaired_hotel_counts(spark, data_dir)
+    comp = unpaired_competitors(spark, data_dir)
+    return own.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("own_hotels").alias("pairing"), F.lit("nombre_hotel").alias("side"), F.col("unpaired_nombre_hotel").alias("unpaired")),
+                F.struct(F.lit("own_hotels").alias("pairing"), F.lit("id_hotel").alias("side"), F.col("unpaired_id_hotel").alias("unpaired")),
+            )
+        ).alias("r")
+    ).select("r.*").unionByName(
+        comp.select(
+            F.explode(
+                F.array(
+                    F.struct(F.lit("competitors").alias("pairing"), F.lit("id_hotel").alias("side"), F.col("unpaired_id_hotel").alias("unpaired")),
+                    F.struct(F.lit("competitors").alias("pairing"), F.lit("nombre_hotel").alias("side"), F.col("unpaired_nombre_hotel").alias("unpaired")),
+                )
+            ).alias("r")
+        ).select("r.*")
+    )
+
+
 def clean_from(raw: DataFrame, listings: DataFrame) -> DataFrame:
     """The cleaning chain over a raw feed and extracted listings (see module docstring)."""
     require_columns(raw, REQUIRED_RAW, "raw bookings")

@@ -120,6 +120,11 @@ def client_mail_problems(clients: DataFrame) -> DataFrame:
     return dup.unionByName(no_at)
 
 
+def client_mail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients of the client dimension whose mail is shared or lacks '@'."""
+    return client_mail_problems(dim_clients(spark, data_dir))
+
+
 def facts_from(cleaned: DataFrame, hotels: DataFrame) -> DataFrame:
     """Booking facts with warehouse hotel and client keys."""
     keyed = resolve_fk(cleaned, hotels, ["nombre_hotel", "competencia"], "id_hotel", "_hotel_key")
