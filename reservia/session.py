@@ -13,18 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+    """The shared checkpoint folder of the session.
 
-    Raises if it is unset: jobs that cut lineage or keep streaming state need a
-    folder every executor can reach, never a machine-local temporary folder.
+    Taken from ``spark.checkpoint.dir``, else from the folder set with
+    ``SparkContext.setCheckpointDir``. Raises if neither is set: jobs that cut
+    lineage or keep streaming state need a folder every executor can reach,
+    never a machine-local temporary folder.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
