@@ -227,6 +227,41 @@ def daily_bookings(facts: DataFrame) -> DataFrame:
     )
 
 
+def booking_months(facts: DataFrame) -> DataFrame:
+    """Per booking month (year and month) and flag: bookings, days with bookings, revenue.
+
+    Rolled up from per-day totals, so the month groups see one row per day and
+    flag (exact: counts and decimal sums add up) and no distinct aggregation
+    expands the bookings.
+    """
+    per_day = (
+        facts.where(F.col("fecha_reserva").isNotNull())
+        .groupBy("fecha_reserva", "competencia")
+        .agg(F.count(F.lit(1)).alias("n"), _revenue().alias("r"))
+    )
+    return (
+        per_day.groupBy(
+            F.year("fecha_reserva").alias("anio"),
+            F.month("fecha_reserva").alias("mes"),
+            "competencia",
+        )
+        .agg(
+            F.sum("n").alias("num_reservas"),
+            F.count(F.lit(1)).alias("dias_con_reservas"),
+            F.sum("r").cast("double").alias("revenue"),
+        )
+        .select(
+            "anio",
+            "mes",
+            "competencia",
+            own_or_competitor_label("competencia").alias("tipo"),
+            "num_reservas",
+            "dias_con_reservas",
+            "revenue",
+        )
+    )
+
+
 def daily_revenue(facts: DataFrame) -> DataFrame:
     """Per booking date and flag: day, month, revenue (0 when no price)."""
     per_day = (

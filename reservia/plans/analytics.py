@@ -88,6 +88,11 @@ def daily_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_bookings(facts(spark, data_dir))
 
 
+def booking_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booking calendar by month: bookings, booking days and revenue per side."""
+    return reports.booking_months(facts(spark, data_dir))
+
+
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_revenue(facts(spark, data_dir))
 
@@ -308,6 +313,14 @@ select fecha_reserva, competencia, cast(day(fecha_reserva) as int) as dia, cast(
 from f where fecha_reserva is not null group by fecha_reserva, competencia
 """
 
+BOOKING_MONTHS_SQL = _FACTS + """
+select cast(year(fecha_reserva) as int) as anio, cast(month(fecha_reserva) as int) as mes, competencia,
+       case when competencia then 'Competencia' when not competencia then 'Propios' end as tipo,
+       count(*) as num_reservas, count(distinct fecha_reserva) as dias_con_reservas,
+       cast(coalesce(sum(cast(precio_noche as decimal(20,6))), 0) as double) as revenue
+from f where fecha_reserva is not null group by 1, 2, competencia
+"""
+
 DAILY_REVENUE_SQL = _FACTS + """
 select fecha_reserva, competencia, cast(day(fecha_reserva) as int) as dia, cast(month(fecha_reserva) as int) as mes,
        cast(coalesce(sum(cast(precio_noche as decimal(20,6))), 0) as double) as revenue
