@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reservia.operators import profiling, reports
-from reservia.operators.intervals import days_running, overlap_counts
+from reservia.operators.intervals import days_running, overlap_counts, overlap_pairs
 from reservia.sources.tables import read_table
 
 
@@ -153,8 +153,8 @@ def events_per_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def events_during_stay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per booking with a valid stay at a hotel with a city: events of that city overlapping the stay."""
+def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct warehouse booking rows with a valid stay at a hotel with a city."""
     hotels = read_table(spark, data_dir, "dw_hoteles").where(F.col("id_ciudad").isNotNull()).select(
         "id_hotel", "id_ciudad"
     )
@@ -163,17 +163,40 @@ def events_during_stay(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("final_estancia").isNotNull()
         & (F.col("final_estancia") >= F.col("inicio_estancia"))
     )
-    stays = b.join(hotels, "id_hotel").select("id_reserva", "id_hotel", "id_ciudad", "inicio_estancia", "final_estancia")
+    return b.join(hotels, "id_hotel").select("id_reserva", "id_hotel", "id_ciudad", "inicio_estancia", "final_estancia")
+
+
+def events_during_stay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per booking with a valid stay at a hotel with a city: events of that city overlapping the stay."""
     ev = (
         _valid_events(spark, data_dir)
         .where(F.col("id_ciudad").isNotNull())
         .select("id_evento", "id_ciudad", "fecha_inicio", "fecha_fin")
         .dropDuplicates(["id_evento", "id_ciudad"])
     )
-    counted = overlap_counts(stays, ev, "id_ciudad", "inicio_estancia", "final_estancia", "fecha_inicio", "fecha_fin")
+    counted = overlap_counts(
+        _stays(spark, data_dir), ev, "id_ciudad", "inicio_estancia", "final_estancia", "fecha_inicio", "fecha_fin"
+    )
     return counted.select("id_reserva", "id_hotel", "id_ciudad", "inicio_estancia", "final_estancia", "n_events")
 
 
+def booking_events_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per booking with a valid stay at a hotel with a city: one row per event of that city overlapping the stay.
+
+    The pair list behind ``events_during_stay``: which events a guest could
+    attend during the stay. Bookings without such an event have no row.
+    """
+    ev = (
+        _valid_events(spark, data_dir)
+        .where(F.col("id_ciudad").isNotNull())
+        .select("id_evento", "nombre_evento", "id_ciudad", "fecha_inicio", "fecha_fin")
+        .dropDuplicates()
+    )
+    return overlap_pairs(
+        _stays(spark, data_dir), ev, "id_ciudad", "inicio_estancia", "final_estancia", "fecha_inicio", "fecha_fin"
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of the same reports, written independently of the
 # DataFrame code, for DuckDB over the same tables registered as views. Money
@@ -389,3 +412,15 @@ m as (select s.rid, s.id_reserva, s.id_hotel, s.id_ciudad, s.inicio_estancia, s.
 select id_reserva, id_hotel, id_ciudad, inicio_estancia, final_estancia, count(distinct id_evento) as n_events
 from m group by rid, id_reserva, id_hotel, id_ciudad, inicio_estancia, final_estancia
 """
+
+BOOKING_EVENTS_OVERLAP_SQL = """
+with b as (select distinct * from dw_reservas),
+s as (select b.id_reserva, b.id_hotel, h.id_ciudad, b.inicio_estancia, b.final_estancia
+      from b join dw_hoteles h on b.id_hotel = h.id_hotel
+      where h.id_ciudad is not null and b.inicio_estancia is not null and b.final_estancia >= b.inicio_estancia),
+e as (select distinct id_evento, nombre_evento, id_ciudad, fecha_inicio, fecha_fin from dw_eventos
+      where id_ciudad is not null and fecha_inicio is not null and fecha_fin is not null and fecha_fin >= fecha_inicio)
+select s.id_reserva, s.id_hotel, s.id_ciudad, s.inicio_estancia, s.final_estancia,
+       e.id_evento, e.nombre_evento, e.fecha_inicio, e.fecha_fin
+from s join e on e.id_ciudad = s.id_ciudad and e.fecha_inicio <= s.final_estancia and e.fecha_fin >= s.inicio_estancia
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reservia.operators import cleaning, entities, lookup, profiling, quality
 from reservia.operators.components import mail_components
-from reservia.operators.intervals import overlap_counts
+from reservia.operators.intervals import overlap_counts, overlap_pairs
 from reservia.operators.ranking import global_row_number
 from reservia.sinks import replace_table
 
@@ -151,6 +151,37 @@ def test_overlap_counts_match_brute_force(spark):
     assert got == expected
 
 
+def test_overlap_pairs_match_brute_force(spark):
+    rnd = random.Random(5)
+    base = dt.date(2025, 1, 1)
+    events = []
+    for i in range(60):
+        s = base + dt.timedelta(days=rnd.randint(0, 60))
+        events.append((i, rnd.randint(1, 3), s, s + dt.timedelta(days=rnd.randint(0, 40))))
+    # Odd rows: a one-day event, an event ending on a week's last day, a repeated event row.
+    events += [(100, 1, base, base), (101, 2, dt.date(2025, 1, 5), dt.date(2025, 1, 8)), events[0]]
+    stays = []
+    for i in range(150):
+        s = base + dt.timedelta(days=rnd.randint(-10, 90))
+        stays.append((f"b{i}", rnd.randint(1, 4), s, s + dt.timedelta(days=rnd.randint(0, 9))))
+    # A stay ending the day an event starts, one starting the day it ends, and a repeated stay row.
+    stays += [("edge1", 2, dt.date(2025, 1, 1), dt.date(2025, 1, 5)), ("edge2", 2, dt.date(2025, 1, 8), dt.date(2025, 1, 8))]
+    stays.append(stays[0])
+    ev = spark.createDataFrame(events, "id_evento int, c int, fi date, ff date")
+    st = spark.createDataFrame(stays, "id string, c int, a date, b date")
+    for bucket_days, salts in [(7, 8), (1, 1), (30, 3)]:
+        got = sorted(
+            tuple(r) for r in overlap_pairs(st, ev, "c", "a", "b", "fi", "ff", bucket_days, salts).collect()
+        )
+        expected = sorted(
+            (sid, c, a, b, eid, fi, ff)
+            for sid, c, a, b in stays
+            for eid, ec, fi, ff in events
+            if ec == c and fi <= b and ff >= a
+        )
+        assert got == expected
+
+
 def test_quarantine_reasons_and_passthrough(spark):
     rows = [
         ("r1", "a@x", "2025-01-01", "2025-03-01", "2025-03-02", 10.0, True),
