@@ -23,6 +23,8 @@ busy group-bucket is split over several tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,3 +136,48 @@ def overlap_pairs(
         & (F.col(event_end) >= F.col(span_start))
         & (F.col("_bucket") == first_shared)
     ).select(*span_cols, *event_cols)
+
+
+def day_coverage(ranges: list[tuple[DataFrame, str, str, str]], group: str) -> DataFrame:
+    """Per group and day: for each ``(frame, start, end, name)``, how many of its ranges cover the day.
+
+    Ranges are inclusive and rows with a NULL bound are ignored. Each range
+    emits 1 on its start day and -1 on the day after its end (one pass over
+    each input); the deltas are summed per (group, day) with partial
+    aggregation before the shuffle, so what is left has one row per group and
+    change day however many ranges there are. One window over each group's
+    change days gives the running counts and the next change day, and each
+    change day is expanded to the days before the next one. Days where every
+    count is 0 are left out. Output columns: group, ``dia``, one bigint column
+    per name.
+    """
+    names = [name for *_, name in ranges]
+    parts = []
+    for df, start, end, name in ranges:
+        valid = df.where(F.col(start).isNotNull() & F.col(end).isNotNull())
+        edges = F.explode(
+            F.array(
+                F.struct(F.col(start).alias("dia"), F.lit(1).cast("bigint").alias("d")),
+                F.struct(F.date_add(F.col(end), 1).alias("dia"), F.lit(-1).cast("bigint").alias("d")),
+            )
+        )
+        e = valid.select(group, edges.alias("_e"))
+        parts.append(
+            e.select(group, F.col("_e.dia").alias("dia"), *[(F.col("_e.d") if n == name else F.lit(0).cast("bigint")).alias(n) for n in names])
+        )
+    deltas = reduce(lambda a, b: a.unionByName(b), parts).groupBy(group, "dia").agg(
+        *[F.sum(n).alias(n) for n in names]
+    )
+    # One group's window holds only its change days, at most two per calendar day.
+    by_day = Window.partitionBy(group).orderBy("dia")
+    running = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    counted = deltas.select(
+        group,
+        F.col("dia").alias("_from"),
+        F.lead("dia").over(by_day).alias("_next"),
+        *[F.sum(n).over(running).cast("bigint").alias(n) for n in names],
+    ).where(reduce(lambda a, b: a | b, [F.col(n) > 0 for n in names]))
+    # A positive count is always closed by a later change day, so _next is set.
+    return counted.select(
+        group, F.explode(F.sequence("_from", F.date_sub("_next", 1))).alias("dia"), *names
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reservia.operators import profiling, reports
-from reservia.operators.intervals import days_running, overlap_counts, overlap_pairs
+from reservia.operators.intervals import day_coverage, days_running, overlap_counts, overlap_pairs
 from reservia.sources.tables import read_table
 
 
@@ -197,6 +197,56 @@ def booking_events_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def city_day_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and day: bookings whose stay includes the day, and events running on it.
+
+    The daily series behind the question of how hotel occupancy moves with
+    city events. Stays and events are those of ``events_during_stay`` (events
+    as distinct rows); days where both counts are 0 are left out.
+    """
+    ev = _valid_events(spark, data_dir).where(F.col("id_ciudad").isNotNull()).dropDuplicates()
+    cov = day_coverage(
+        [
+            (_stays(spark, data_dir), "inicio_estancia", "final_estancia", "n_stays"),
+            (ev, "fecha_inicio", "fecha_fin", "n_events"),
+        ],
+        "id_ciudad",
+    )
+    cities = read_table(spark, data_dir, "dw_ciudad").select(
+        F.col("id_ciudad").alias("_cid"), "nombre_ciudad"
+    ).dropDuplicates(["_cid"])
+    return cov.join(cities, cov["id_ciudad"] == cities["_cid"], "left").select(
+        "id_ciudad", "nombre_ciudad", "dia", "n_stays", "n_events"
+    )
+
+
+def occupancy_event_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: days of the daily series, mean stays and events per day, and their Pearson correlation.
+
+    The correlation is NULL where either series is constant over the city's days.
+    """
+    occ = city_day_occupancy(spark, data_dir)
+    x, y = F.col("n_stays").cast("double"), F.col("n_events").cast("double")
+    per_city = occ.groupBy("id_ciudad", "nombre_ciudad").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(x).alias("mean_stays"),
+        F.avg(y).alias("mean_events"),
+        F.var_pop(x).alias("_vx"),
+        F.var_pop(y).alias("_vy"),
+        F.covar_pop(x, y).alias("_cxy"),
+    )
+    # Pearson's r = cov(x, y) / (sd(x) sd(y)), only evaluated where both spreads are positive.
+    r = F.col("_cxy") / (F.sqrt("_vx") * F.sqrt("_vy"))
+    return per_city.select(
+        "id_ciudad",
+        "nombre_ciudad",
+        "days",
+        "mean_stays",
+        "mean_events",
+        F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), r).alias("correlation"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 # Plain SQL statements of the same reports, written independently of the
 # DataFrame code, for DuckDB over the same tables registered as views. Money
@@ -424,3 +474,31 @@ select s.id_reserva, s.id_hotel, s.id_ciudad, s.inicio_estancia, s.final_estanci
        e.id_evento, e.nombre_evento, e.fecha_inicio, e.fecha_fin
 from s join e on e.id_ciudad = s.id_ciudad and e.fecha_inicio <= s.final_estancia and e.fecha_fin >= s.inicio_estancia
 """
+
+CITY_DAY_OCCUPANCY_SQL = """
+with b as (select distinct * from dw_reservas),
+s as (select h.id_ciudad, b.inicio_estancia, b.final_estancia
+      from b join dw_hoteles h on b.id_hotel = h.id_hotel
+      where h.id_ciudad is not null and b.inicio_estancia is not null and b.final_estancia >= b.inicio_estancia),
+e as (select distinct * from dw_eventos
+      where id_ciudad is not null and fecha_inicio is not null and fecha_fin is not null and fecha_fin >= fecha_inicio),
+sd as (select id_ciudad, cast(unnest(generate_series(inicio_estancia, final_estancia, interval 1 day)) as date) as dia from s),
+ed as (select id_ciudad, cast(unnest(generate_series(fecha_inicio, fecha_fin, interval 1 day)) as date) as dia from e),
+sc as (select id_ciudad, dia, count(*) as n_stays from sd group by all),
+ec as (select id_ciudad, dia, count(*) as n_events from ed group by all),
+j as (select coalesce(sc.id_ciudad, ec.id_ciudad) as id_ciudad, coalesce(sc.dia, ec.dia) as dia,
+             coalesce(sc.n_stays, 0) as n_stays, coalesce(ec.n_events, 0) as n_events
+      from sc full join ec on sc.id_ciudad = ec.id_ciudad and sc.dia = ec.dia)
+select j.id_ciudad, k.nombre_ciudad, j.dia, j.n_stays, j.n_events
+from j left join (select distinct on (id_ciudad) id_ciudad, nombre_ciudad from dw_ciudad) k on j.id_ciudad = k.id_ciudad
+"""
+
+OCCUPANCY_EVENT_CORRELATION_SQL = (
+    "with o as (" + CITY_DAY_OCCUPANCY_SQL + """)
+select id_ciudad, nombre_ciudad, count(*) as days,
+       avg(n_stays::double) as mean_stays, avg(n_events::double) as mean_events,
+       case when var_pop(n_stays::double) > 0 and var_pop(n_events::double) > 0
+            then corr(n_stays::double, n_events::double) end as correlation
+from o group by id_ciudad, nombre_ciudad
+"""
+)

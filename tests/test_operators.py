@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reservia.operators import cleaning, entities, lookup, profiling, quality
 from reservia.operators.components import mail_components
-from reservia.operators.intervals import overlap_counts, overlap_pairs
+from reservia.operators.intervals import day_coverage, overlap_counts, overlap_pairs
 from reservia.operators.ranking import global_row_number
 from reservia.sinks import replace_table
 
@@ -182,6 +182,30 @@ def test_overlap_pairs_match_brute_force(spark):
         assert got == expected
 
 
+def test_day_coverage_matches_brute_force(spark):
+    rnd = random.Random(3)
+    base = dt.date(2025, 1, 1)
+    a_rows = []
+    for i in range(120):
+        s = base + dt.timedelta(days=rnd.randint(0, 40))
+        a_rows.append((rnd.randint(1, 3), s, s + dt.timedelta(days=rnd.randint(0, 6))))
+    b_rows = []
+    for i in range(40):
+        s = base + dt.timedelta(days=rnd.randint(-5, 70))
+        b_rows.append((rnd.randint(1, 4), s, s + dt.timedelta(days=rnd.randint(0, 15))))
+    # Odd rows: a range with a NULL end (ignored), a repeated range, and a gap of empty days in group 9.
+    a_rows += [(1, base, None), a_rows[0], (9, base, base), (9, base + dt.timedelta(days=10), base + dt.timedelta(days=11))]
+    a = spark.createDataFrame(a_rows, "g int, s date, e date")
+    b = spark.createDataFrame(b_rows, "g int, bs date, be date")
+    got = sorted(tuple(r) for r in day_coverage([(a, "s", "e", "na"), (b, "bs", "be", "nb")], "g").collect())
+    days = {(g, s + dt.timedelta(days=k)) for rows in (a_rows, b_rows) for g, s, e in rows if e for k in range((e - s).days + 1)}
+    expected = sorted(
+        (g, d, sum(1 for gg, s, e in a_rows if e and gg == g and s <= d <= e), sum(1 for gg, s, e in b_rows if gg == g and s <= d <= e))
+        for g, d in days
+    )
+    assert got == expected
+
+
 def test_quarantine_reasons_and_passthrough(spark):
     rows = [
         ("r1", "a@x", "2025-01-01", "2025-03-01", "2025-03-02", 10.0, True),
