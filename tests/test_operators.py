@@ -169,9 +169,11 @@ def test_overlap_pairs_match_brute_force(spark):
     stays.append(stays[0])
     ev = spark.createDataFrame(events, "id_evento int, c int, fi date, ff date")
     st = spark.createDataFrame(stays, "id string, c int, a date, b date")
-    for bucket_days, salts in [(7, 8), (1, 1), (30, 3)]:
+    # broadcast_rows=0 takes the salted shuffle join, the default the broadcast join.
+    for bucket_days, salts, broadcast_rows in [(7, 8, 0), (1, 1, 0), (30, 3, 0), (7, 8, 200_000)]:
         got = sorted(
-            tuple(r) for r in overlap_pairs(st, ev, "c", "a", "b", "fi", "ff", bucket_days, salts).collect()
+            tuple(r)
+            for r in overlap_pairs(st, ev, "c", "a", "b", "fi", "ff", bucket_days, salts, broadcast_rows).collect()
         )
         expected = sorted(
             (sid, c, a, b, eid, fi, ff)
