@@ -29,7 +29,7 @@ from reservia.operators import cleaning, entities
 from reservia.operators.ranking import global_row_number
 from reservia.plans import raw_feed
 from reservia.session import materialize
-from reservia.sinks import write_table
+from reservia.sinks import replace_table
 from reservia.sources.listings import extract_listings
 from reservia.sources.tables import read_table, require_columns
 
@@ -230,13 +230,16 @@ def clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_clean_bookings(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the cleaned table to ``out_path`` (replacing earlier output) and return it re-read.
+    """Write the cleaned table to ``out_path`` and return it re-read.
+
+    An earlier table at ``out_path`` is swapped out and kept beside it (see
+    :func:`reservia.sinks.replace_table`).
 
     The write is deterministic, so a rerun after a stop produces the same
     table. Unpaired competitor ids, listing names, own names and own ids are
     logged.
     """
-    write_table(clean_bookings(spark, data_dir), out_path)
+    replace_table(clean_bookings(spark, data_dir), out_path)
     comp = unpaired_competitors(spark, data_dir).first()
     own = raw_feed.unpaired_hotel_counts(spark, data_dir).first()
     log.warning(

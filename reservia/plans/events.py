@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reservia.operators import events as ev
 from reservia.plans import raw_feed
-from reservia.sinks import write_table
+from reservia.sinks import replace_table
 from reservia.sources.event_graph import entry_fields, read_event_graph as graph_rows
 from reservia.sources.tables import read_table
 
@@ -89,8 +89,8 @@ def select_weekend_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_select_weekend_events(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the selected events as a stage table and return it re-read."""
-    write_table(select_weekend_events(spark, data_dir), out_path)
+    """Write the selected events as a stage table (an earlier one is swapped out) and return it re-read."""
+    replace_table(select_weekend_events(spark, data_dir), out_path)
     return spark.read.parquet(out_path)
 
 

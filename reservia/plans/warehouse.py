@@ -158,10 +158,10 @@ def assert_fact_keys(facts: DataFrame) -> None:
 
 
 def run_fact_bookings(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the fact table (replacing earlier output) after checking every row has its keys."""
+    """Write the fact table (an earlier one is swapped out) after checking every row has its keys."""
     facts = fact_bookings(spark, data_dir)
     assert_fact_keys(facts)
-    write_table(facts, out_path)
+    replace_table(facts, out_path)
     return spark.read.parquet(out_path)
 
 
@@ -199,6 +199,8 @@ def dim_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_warehouse_into(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Clean, model and write the five warehouse tables under ``out_dir``; returns row counts.
 
+    ``out_dir`` must not already hold these tables: every table is written new.
+
     Stage tables (cleaned bookings, listings, selected events) are written
     once and re-read, so each feeds its dimensions without recomputation.
     Fact rows without a hotel or client key are written to
@@ -311,8 +313,8 @@ def run_dedup_warehouse_bookings(
 ) -> DataFrame:
     """Write agreeing bookings to ``out_path`` and every version of conflicting ids to ``conflicts_path``."""
     single, conflicts = split_booking_conflicts(read_table(spark, data_dir, "dw_reservas"))
-    write_table(conflicts, conflicts_path)
-    write_table(single, out_path)
+    replace_table(conflicts, conflicts_path)
+    replace_table(single, out_path)
     return spark.read.parquet(out_path)
 
 

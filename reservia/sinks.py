@@ -1,12 +1,13 @@
 """Table writes.
 
-``write_table`` replaces a Parquet table with Spark's overwrite mode.
-``replace_table`` is for outputs that must never be seen half-written or that
-are computed from the table they replace: the new version is written to a
-fresh sibling folder first (Spark's committer only publishes it when every
-task has finished), and then the folders are swapped with file-system renames.
-A stop before the swap leaves the old table untouched, so a rerun starts from
-the same input and gives the same result.
+``write_table`` writes a new Parquet table and refuses a path that already
+exists, so it never deletes anything. ``replace_table`` is for outputs that are
+rewritten by reruns, must never be seen half-written, or are computed from the
+table they replace: the new version is written to a fresh sibling folder first
+(Spark's committer only publishes it when every task has finished), and then
+the folders are swapped with file-system renames, the old version being moved
+aside rather than deleted. A stop before the swap leaves the old table
+untouched, so a rerun starts from the same input and gives the same result.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier output."""
-    w = df.write.mode("overwrite")
+    """Write ``df`` as a new Parquet table at ``path``; fails if ``path`` already exists."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

@@ -1,10 +1,11 @@
 """Keyed upserts from a stream into a Parquet table, exactly once.
 
 Plain Parquet has no MERGE, so the target is kept as a log of micro-batches:
-each batch's new or changed rows are written to ``<target>/epoch=<batch id>``.
+each batch's new or changed rows are appended to ``<target>/epoch=<batch id>``.
 A replayed batch (after a failure between writing and committing the
-checkpoint) overwrites its own folder with the same rows, so nothing is lost
-or counted twice. Readers resolve the current row of each key with one
+checkpoint) appends the same rows to its own folder again; readers keep one
+row per key, and copies of a row within an epoch are equal, so nothing is lost
+or counted twice and nothing is ever deleted. Readers resolve the current row of each key with one
 grouped ``max_by`` over the log (:func:`current_rows`); :func:`compact` writes
 that resolved view as a plain table when the log has grown long.
 
@@ -19,6 +20,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reservia.sinks import replace_table
+
 EPOCH = "epoch"
 
 
@@ -26,7 +29,7 @@ def epoch_writer(target: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch to the log at ``target``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{EPOCH}={batch_id}")
+        batch.write.mode("append").parquet(f"{target.rstrip('/')}/{EPOCH}={batch_id}")
 
     return write
 
@@ -56,5 +59,5 @@ def current_rows(
 
 
 def compact(resolved: DataFrame, out_path: str) -> None:
-    """Write the resolved current rows as a plain table at ``out_path``."""
-    resolved.write.mode("overwrite").parquet(out_path)
+    """Write the resolved current rows as a plain table at ``out_path`` (an earlier one is swapped out)."""
+    replace_table(resolved, out_path)

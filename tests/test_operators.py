@@ -10,7 +10,8 @@ from reservia.operators import cleaning, entities, lookup, profiling, quality
 from reservia.operators.components import mail_components
 from reservia.operators.intervals import day_coverage, overlap_counts, overlap_pairs
 from reservia.operators.ranking import global_row_number
-from reservia.sinks import replace_table
+from reservia.sinks import replace_table, write_table
+from reservia.streaming.upsert_log import current_rows, epoch_writer
 
 
 def test_global_row_number_matches_sorted_order(spark):
@@ -277,3 +278,23 @@ def test_replace_table_swaps_in_whole_result(spark, scratch_path):
     spark.range(3).write.parquet(path)
     replace_table(spark.read.parquet(path).withColumn("id", F.col("id") * 10), path)
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 10, 20]
+
+
+def test_write_table_refuses_an_existing_path(spark, scratch_path):
+    path = f"{scratch_path}/t"
+    write_table(spark.range(3), path)
+    with pytest.raises(Exception):
+        write_table(spark.range(5), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
+
+
+def test_replayed_epoch_keeps_current_rows(spark, scratch_path):
+    target = f"{scratch_path}/log"
+    write = epoch_writer(target)
+    write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), 0)
+    write(spark.createDataFrame([("a", 3)], "k string, v int"), 1)
+    once = sorted(tuple(r) for r in current_rows(spark, target, ["k"], None, ["k", "v"]).collect())
+    # The same batch written again, as after a failure before the checkpoint commit.
+    write(spark.createDataFrame([("a", 3)], "k string, v int"), 1)
+    twice = sorted(tuple(r) for r in current_rows(spark, target, ["k"], None, ["k", "v"]).collect())
+    assert once == twice == [("a", 3), ("b", 2)]
