@@ -360,3 +360,12 @@ select l.id_reserva, l.id_hotel, c.nombre_hotel, c.rating as valoracion, c.preci
        c.fecha_escrapeo as fecha_reserva, c.ciudad
 from latest l left join comp c on c.id_hotel = l.id_hotel where l.competencia = true
 """
+
+UNPAIRED_IDS_SQL = CLEAN_SQL_BODY + """
+, c as (select (select count(*) from own_names) as own_n, (select count(*) from own_ids) as own_i,
+               (select count(*) from ranked_names) as comp_n, (select count(*) from comp_ids) as comp_i)
+select 'own_hotels' as pairing, 'nombre_hotel' as side, greatest(own_n - own_i, 0) as unpaired from c
+union all select 'own_hotels', 'id_hotel', greatest(own_i - own_n, 0) from c
+union all select 'competitors', 'id_hotel', greatest(comp_i - comp_n, 0) from c
+union all select 'competitors', 'nombre_hotel', greatest(comp_n - comp_i, 0) from c
+"""

@@ -377,6 +377,15 @@ select id_cliente_unico as id_cliente, nombre, apellido, mail from clean where i
 qualify row_number() over (partition by id_cliente_unico order by id_reserva, nombre, apellido, mail) = 1
 """
 
+CLIENT_MAIL_PROBLEMS_SQL = clean.CLEAN_SQL_BODY + """
+, clients as (select id_cliente_unico as id_cliente, nombre, apellido, mail from clean where id_cliente_unico is not null
+  qualify row_number() over (partition by id_cliente_unico order by id_reserva, nombre, apellido, mail) = 1)
+select 'unique_mail' as problem, id_cliente, mail from clients
+where mail in (select mail from clients where mail is not null group by mail having count(*) > 1)
+union all
+select 'mail_at' as problem, id_cliente, mail from clients where mail is not null and not contains(mail, '@')
+"""
+
 FACT_BOOKINGS_SQL = clean.CLEAN_SQL_BODY + _CITIES + _HOTELS + """
 select c.id_reserva, c.fecha_reserva, c.inicio_estancia, c.final_estancia, cast(c.precio_noche as double) as precio_noche,
        c.id_cliente_unico as id_cliente, h.id_hotel

@@ -38,6 +38,8 @@ CASES = {
     "excluded_days_filter": (E.excluded_days_filter, E.EXCLUDED_DAYS_FILTER_SQL),
     "select_weekend_events": (E.select_weekend_events, E.SELECT_WEEKEND_EVENTS_SQL),
     "extract_competitor_listings": (C.extract_competitor_listings, C.EXTRACT_COMPETITOR_LISTINGS_SQL),
+    "unpaired_ids": (C.unpaired_ids, C.UNPAIRED_IDS_SQL),
+    "client_mail_problems": (W.client_mail_report, W.CLIENT_MAIL_PROBLEMS_SQL),
     "fill_competitors": (C.fill_competitors, C.FILL_COMPETITORS_SQL),
     "clean_bookings": (C.clean_bookings, C.CLEAN_BOOKINGS_SQL),
     "dim_city": (W.dim_city, W.DIM_CITY_SQL),
