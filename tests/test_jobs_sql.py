@@ -68,3 +68,18 @@ def test_job_matches_sql(spark, name, folder):
     job, sql = CASES[name]
     d = data_dir(folder)
     assert_same_rows(job(spark, d), d, sql)
+
+
+def test_loaded_warehouse_tables_match_sql(spark, scratch_path):
+    d = data_dir("sf0.01")
+    W.load_warehouse_into(spark, d, scratch_path).collect()
+    expected = {
+        "dw_ciudad": W.DIM_CITY_SQL,
+        "dw_eventos": W.DIM_EVENTS_SQL,
+        "dw_hoteles": W.DIM_HOTELS_SQL,
+        "dw_clientes": W.DIM_CLIENTS_SQL,
+        "dw_reservas": f"select * from ({W.FACT_BOOKINGS_SQL}) where id_hotel is not null and id_cliente is not null",
+        "reservas_sin_clave": f"select * from ({W.FACT_BOOKINGS_SQL}) where id_hotel is null or id_cliente is null",
+    }
+    for table, sql in expected.items():
+        assert_same_rows(spark.read.parquet(f"{scratch_path}/{table}"), d, sql)
