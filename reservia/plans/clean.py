@@ -9,10 +9,14 @@
 5. competitor rows: name, rating, price, date and city from the scraped
    listings, paired with raw ids by first-appearance order.
 
-The per-hotel lookup tables (pairs, ratings, price means, listings) have one
-row per hotel or hotel-day; Spark broadcasts them when their measured size
+The per-hotel lookup tables (pairs, ratings, price means, competitor pairs)
+have one row per hotel or hotel-day. Each is written once and read back, so
+the planner sees its true file size: without that, a grouped result is
+estimated as large as its input, the static plan picks a shuffle join, and
+every booking row is shuffled before adaptive execution can switch to a
+broadcast. Read back, they are broadcast whenever Spark's size threshold
 allows, so the booking rows are shuffled only for the latest-version step and
-the client-key join.
+the client-key join (one row per client, which does grow with the data).
 """
 
 from __future__ import annotations
@@ -105,16 +109,24 @@ def competitor_pairs(latest: DataFrame, listings: DataFrame) -> DataFrame:
     return entities.pair_by_rank(ids, names, "rank", "inner")
 
 
+def competitor_lookup(latest: DataFrame, listings: DataFrame) -> DataFrame:
+    """Paired raw competitor id (``_pid``) -> listing details, one row per paired id, written once."""
+    return materialize(
+        competitor_pairs(latest, listings).select(
+            F.col("id_hotel").alias("_pid"),
+            "nombre_hotel",
+            F.col("rating").alias("valoracion"),
+            "precio_noche",
+            F.col("fecha_escrapeo").alias("fecha_reserva"),
+            "ciudad",
+        ),
+        "competitor_pairs",
+    )
+
+
 def competitor_fill(latest: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per competitor booking with the details of its paired listing (NULL when unpaired)."""
-    pairs = competitor_pairs(latest, listings).select(
-        F.col("id_hotel").alias("_pid"),
-        "nombre_hotel",
-        F.col("rating").alias("valoracion"),
-        "precio_noche",
-        F.col("fecha_escrapeo").alias("fecha_reserva"),
-        "ciudad",
-    )
+    pairs = competitor_lookup(latest, listings)
     comp = raw_feed.competitor_rows(latest).select("id_reserva", "id_hotel")
     return comp.join(pairs, comp["id_hotel"] == pairs["_pid"], "left").drop("_pid")
 
@@ -173,17 +185,26 @@ def clean_from(raw: DataFrame, listings: DataFrame) -> DataFrame:
     own = F.col("competencia") == F.lit(False)
     comp = F.col("competencia") == F.lit(True)
 
-    hotel_ids = raw_feed.hotel_pairs(raw).select(F.col("nombre_hotel").alias("_hn"), F.col("id_hotel").alias("_hid"))
-    ratings = raw_feed.hotel_ratings(latest).select(F.col("nombre_hotel").alias("_rn"), F.col("valoracion").alias("_rv"))
-    own_prices = (
+    # Per-hotel lookups, written once so their joins are planned on true sizes (see module docstring).
+    hotel_ids = materialize(
+        raw_feed.hotel_pairs(raw).select(F.col("nombre_hotel").alias("_hn"), F.col("id_hotel").alias("_hid")),
+        "own_hotel_pairs",
+    )
+    ratings = materialize(
+        raw_feed.hotel_ratings(latest).select(F.col("nombre_hotel").alias("_rn"), F.col("valoracion").alias("_rv")),
+        "own_hotel_ratings",
+    )
+    own_prices = materialize(
         latest.where(own)
         .withColumn("_fecha", strict_date("fecha_reserva"))
         .groupBy("nombre_hotel", "_fecha")
         .agg(F.round(F.avg(F.col("precio_noche").cast(MONEY)), 2).alias("_mean"))
-        .select(F.col("nombre_hotel").alias("_mn"), F.col("_fecha").alias("_md"), "_mean")
+        .select(F.col("nombre_hotel").alias("_mn"), F.col("_fecha").alias("_md"), "_mean"),
+        "own_hotel_day_prices",
     )
-    fill = competitor_fill(latest, listings).select(
-        F.col("id_reserva").alias("_cid"),
+    # Competitor rows take their listing through their raw id, so this is a lookup, not a per-booking join.
+    fill = competitor_lookup(latest, listings).select(
+        "_pid",
         F.col("nombre_hotel").alias("_cn"),
         F.col("valoracion").alias("_cv"),
         F.col("precio_noche").alias("_cp"),
@@ -198,7 +219,7 @@ def clean_from(raw: DataFrame, listings: DataFrame) -> DataFrame:
         own & b["nombre_hotel"].eqNullSafe(own_prices["_mn"]) & (b["fecha_reserva"] == own_prices["_md"]),
         "left",
     )
-    b = b.join(fill, comp & (b["id_reserva"] == fill["_cid"]), "left")
+    b = b.join(fill, comp & (b["id_hotel"] == fill["_pid"]), "left")
 
     price = F.col("precio_noche").cast("decimal(16,4)")
     return b.select(
