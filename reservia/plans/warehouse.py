@@ -140,9 +140,12 @@ def facts_from(cleaned: DataFrame, hotels: DataFrame) -> DataFrame:
 
 
 def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The cleaned table feeds both the hotel dimension and the facts.
+    # The cleaned table feeds both the hotel dimension and the facts. The
+    # dimension is written too, so its join with the facts is planned on its
+    # true (small) size rather than on an estimate as large as the bookings.
     cleaned = materialize(clean.clean_bookings(spark, data_dir), "clean_bookings")
-    return facts_from(cleaned, hotels_from(cleaned, dim_city(spark, data_dir)))
+    hotels = materialize(hotels_from(cleaned, dim_city(spark, data_dir)), "hotel_dimension")
+    return facts_from(cleaned, hotels)
 
 
 class MissingKeys(RuntimeError):
