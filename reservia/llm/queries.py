@@ -7,7 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reservia.llm import mixing, quality_model, quality_rules, token_counts
+from reservia.llm import (
+    contamination,
+    mixing,
+    pseudonyms,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    token_counts,
+)
 from reservia.session import table_path
 
 
@@ -70,3 +78,46 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         token_counts.token_count(docs, file).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in which."""
+    found = contamination.find_passages(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )
+    return found.select(
+        "doc_id", "n_words", "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        contamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+        "n_near",
+    )
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret behind the pseudonyms: ``spark.reservia.pseudonymKey`` of the session.
+
+    Without it a public default is used, which anyone can undo.
+    """
+    return spark.conf.get("spark.reservia.pseudonymKey", "public default")
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms, and how many values were."""
+    docs = _table(spark, data_dir, "documents")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(spark), count_col="n_replaced")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: how many of each kind, and where."""
+    found = secret_scan.scan_secrets(_table(spark, data_dir, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *[F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in secret_scan.STRONG],
+        F.sha2(secret_scan.spans_text(of_kinds(*secret_scan.STRONG)), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("spans")).alias("spans"),
+    )
