@@ -9,8 +9,10 @@ again from there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reservia.llm import mixing, quality_rules
+from reservia.llm import contamination, mixing, pseudonyms, quality_rules, similar_texts
+from reservia.llm.queries import pseudonym_key
 from reservia.session import materialize, table_path
 
 
@@ -19,6 +21,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return quality_rules.keep_good_text(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near copies: the one with the smallest id."""
+    return similar_texts.keep_one_of_each(docs)
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents of which less than a twentieth stands in benchmark items."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return contamination.drop_contaminated(docs, items)
+
+
+def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents with pseudonyms in place of personal data, and their lengths counted anew."""
+    hidden = pseudonyms.pseudonymise(docs, pseudonym_key(spark))
+    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix of sources takes them, shuffled within shards."""
     places = mixing.mix_sources(docs, lambda n: (3, 1, 2)[n % 3])
@@ -27,6 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", drop_low_quality),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("benchmark decontamination", drop_benchmark_passages),
+    ("personal data", hide_personal_data),
     ("source mix", mix),
 ]
 

@@ -14,20 +14,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reservia.llm.patterns import let
 from reservia.session import materialize
 
-#: ASCII letters and digits, and everything beyond ASCII, after lower-casing A to Z.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: ASCII letters and digits, and everything beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def words_of(text: Column) -> Column:
-    """The words of ``text`` in order; an empty array for NULL."""
+    """The words of ``text`` in order, with A to Z in lower case; an empty array for NULL."""
     found = F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(WORD), F.lit(0))
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
+def folded_words_of(text: Column) -> Column:
+    """As ``words_of``, with all letters in lower case, which is much faster.
+
+    Words that are equal in ``words_of`` are equal here too, so the index finds
+    all phrases with these, and some more that the comparison then rejects.
+    """
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+
 def phrases_of(items: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
     """Each distinct window of the items once: ``phrase`` (words) and ``items`` (ids as text).
 
@@ -69,7 +79,7 @@ def find_passages(
     texts = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text")
     )
-    words = texts.select("id", "digest", words_of(F.col("text")).alias("words"))
+    words = texts.select("id", "digest", folded_words_of(F.col("text")).alias("words"))
     phrases = materialize(
         phrases_of(items, item_id_col, item_text_col, window).withColumn(
             "phrase_id", F.xxhash64("phrase")
@@ -79,6 +89,7 @@ def find_passages(
 
     # How often the corpus has each term of the items.
     slots = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "term"))
+    slots = slots.withColumn("term", F.lower("term"))
     vocabulary = materialize(slots.select("term").distinct(), "test-terms")
     counts = materialize(_postings(words, vocabulary).groupBy("term").count(), "test-term-counts")
 
@@ -110,15 +121,16 @@ def find_passages(
         .select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), "candidates")
     )
     same = F.col("id").eqNullSafe(F.col("_id")) & F.col("digest").eqNullSafe(F.col("_digest"))
-    joined = texts.join(candidates, same, "left").select(
-        "id", "text", words_of(F.col("text")).alias("words"), "candidates"
-    )
+    joined = texts.join(candidates, same, "left")
     return joined.select(
         F.col("id").alias(id_col),
         F.col("text").alias(text_col),
-        F.size("words").cast("long").alias("n_words"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
         F.coalesce(F.size("candidates"), F.lit(0)).alias("n_candidates"),
-        F.when(F.col("candidates").isNotNull(), _occurrences("words", "candidates")).alias("found"),
+        F.when(
+            F.col("candidates").isNotNull(),
+            let(words_of(F.col("text")), lambda words: _occurrences(words, F.col("candidates"))),
+        ).alias("found"),
     ).select(
         id_col, text_col, "n_words",
         F.coalesce(_covered("found"), F.lit(0)).cast("long").alias("n_hit"),
@@ -133,7 +145,7 @@ def find_passages(
     )
 
 
-def _occurrences(words: str, candidates: str) -> Column:
+def _occurrences(words: Column, candidates: Column) -> Column:
     """The candidates whose every word stands in the text, by start."""
     exact = F.filter(
         candidates,
@@ -166,3 +178,15 @@ def _covered(found: str) -> Column:
 def is_contaminated(n_hit: Column, n_words: Column, least_percent: int = 5) -> Column:
     """Whether test passages make up at least ``least_percent`` percent of a text's words."""
     return (n_hit > 0) & (100 * n_hit >= least_percent * n_words)
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` that are not contaminated by ``items``, with their columns unchanged."""
+    found = find_passages(docs, items, id_col=id_col, text_col=text_col)
+    bad = found.filter(is_contaminated(F.col("n_hit"), F.col("n_words"))).select(
+        F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_digest")
+    )
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_digest"))
+    return docs.join(bad, same, "left_anti")

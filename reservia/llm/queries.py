@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from reservia.llm import (
     contamination,
+    language_model,
     mixing,
     pseudonyms,
     quality_model,
     quality_rules,
+    repeats,
     secret_scan,
+    similar_texts,
     token_counts,
 )
 from reservia.session import table_path
@@ -121,3 +124,32 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(secret_scan.spans_text(of_kinds(*secret_scan.STRONG)), 256).alias("base_sha256"),
         secret_scan.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that stand in earlier ones."""
+    left = repeats.drop_repeats(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, to a model learned from six sevenths of them."""
+    docs = _table(spark, data_dir, "documents")
+    held = held_out(F.col("doc_id"), 7, 2)
+    model = language_model.fit_language_model(docs.filter(~held))
+    scored = docs.select(
+        "doc_id", held.alias("held_out"), language_model.text_scores(model, F.col("text")).alias("s")
+    )
+    return scored.select(
+        "doc_id", "held_out", "s.n_tokens", "s.n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score",
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies of each document, and to how many other texts it is linked.
+
+    Near copies share at least 80 percent of their five-word runs.
+    """
+    found = similar_texts.similar_texts(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "class_id", "n_links")
