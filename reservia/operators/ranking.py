@@ -8,8 +8,9 @@ lower bits the row index), and adds the row count of all earlier partitions.
 The per-partition counts table has one row per partition, so broadcasting it
 is bounded by the partition count, not by the data.
 
-The ordering columns must identify rows uniquely, so that the numbering is the
-same every time the plan is evaluated.
+The numbered rows are written once, and both the counts and the result read
+that copy. Planned twice, the range partitioning could draw other borders each
+time, and rows and offsets would no longer fit together.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reservia.session import materialize
+
 _ROW_BITS = 33
 
 
@@ -40,6 +43,7 @@ def global_row_number(
     numbered = numbered.withColumn("_part", F.shiftright("_mid", _ROW_BITS)).withColumn(
         "_row", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )
+    numbered = materialize(numbered, "row-numbers")
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: this window is small by construction.
     offsets = counts.select(
