@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from reservia.functions.dates import strict_date
 from reservia.functions.money import MONEY
-from reservia.functions.text import name_key
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
@@ -68,11 +67,6 @@ def fill_from_constants(df: DataFrame, constants: DataFrame, columns: Sequence[s
     return df.withColumns({c: F.coalesce(F.col(c), row.getField(c)) for c in columns})
 
 
-def with_name_key(df: DataFrame, first: str, last: str, out: str = "nombre_apellido") -> DataFrame:
-    """Add the lower-case ``first.last`` client key."""
-    return df.withColumn(out, name_key(first, last))
-
-
 def impute_group_mean(
     df: DataFrame,
     value: str,
@@ -88,20 +82,22 @@ def impute_group_mean(
     ``value`` becomes decimal(16,4); existing values never change. ``flag``, if
     given, names a boolean column that is true exactly where a value was filled.
 
-    The group mean is computed by a grouped aggregate and joined back on the
-    group key instead of a window, so a hot group is combined partially on the
-    map side rather than gathered in one task.
+    The group mean is a grouped aggregate, so a hot group is combined partially
+    on the map side, and only the rows to fill are joined with it.
     """
     key_cols = list(group)
     means = df.groupBy(*key_cols).agg(
         F.round(F.avg(F.col(value).cast(MONEY)), digits).alias("_group_mean")
     )
-    joined = df.join(means, [df[c].eqNullSafe(means[c]) for c in key_cols], "left")
-    joined = joined.select(df["*"], means["_group_mean"])
-    allowed = F.lit(True)
+    missing = F.col(value).isNull()
     for c in require_non_null:
-        allowed = allowed & F.col(c).isNotNull()
-    fill = F.when(allowed, F.col("_group_mean"))
+        missing = missing & F.col(c).isNotNull()
+    lacking = df.where(missing)
+    joined = lacking.join(means, [lacking[c].eqNullSafe(means[c]) for c in key_cols], "left")
+    joined = joined.select(lacking["*"], means["_group_mean"]).unionByName(
+        df.where(~missing).withColumn("_group_mean", F.lit(None).cast(means.schema["_group_mean"].dataType))
+    )
+    fill = F.col("_group_mean")
     out = joined.withColumn(
         "_filled", F.col(value).isNull() & fill.isNotNull()
     ).withColumn(value, F.coalesce(F.col(value).cast("decimal(16,4)"), fill.cast("decimal(16,4)")))
@@ -112,17 +108,6 @@ def impute_group_mean(
     return out.drop("_group_mean")
 
 
-def first_appearance_order(
-    df: DataFrame, value: str, order_key: str, out: str = "first_seen"
-) -> DataFrame:
-    """Distinct non-NULL ``value`` with the smallest ``order_key`` among rows carrying it."""
-    return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(value)
-        .agg(F.min(order_key).alias(out))
-    )
-
-
 def mode_rows(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per ``group``: the most frequent ``value`` (ties to the smaller), its count and the group size."""
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))

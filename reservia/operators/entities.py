@@ -7,7 +7,6 @@ operators here derive stable identifiers from the data itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,7 +103,13 @@ def distinct_counts(df: DataFrame, measures: dict[str, Column], approx_rsd: floa
     shuffle of the values themselves.
     """
     if approx_rsd is None:
-        aggs = [F.count_distinct(e).alias(name) for name, e in measures.items()]
+        # Each value becomes a row of its own, counted once per measure.
+        values = df.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("name"), F.to_json(F.struct(e.alias("v")), {"ignoreNullFields": "true"}).alias("value"))
+            for name, e in measures.items()
+        ])).alias("m")).select("m.*").where(F.col("value") != "{}").distinct()
+        aggs = [F.count_if(F.col("name") == name).alias(name) for name in measures]
+        return values.agg(*aggs)
     else:
         aggs = [
             F.approx_count_distinct(e, approx_rsd).cast("double").alias(name)
@@ -113,23 +118,9 @@ def distinct_counts(df: DataFrame, measures: dict[str, Column], approx_rsd: floa
     return df.agg(*aggs)
 
 
-def key_usable(c: Column) -> Column:
-    """Non-NULL and, for text, not ''."""
-    return c.isNotNull() & (c.cast("string") != F.lit(""))
-
-
 def pair_if(cond: Column, *cols: Column) -> Column:
     """A struct of ``cols`` when ``cond`` holds and all parts are non-NULL, else NULL."""
     ok = cond
     for c in cols:
         ok = ok & c.isNotNull()
     return F.when(ok, F.struct(*cols))
-
-
-def select_flagged(df: DataFrame, flag: str, value: bool) -> DataFrame:
-    """Rows whose boolean ``flag`` equals ``value`` (NULL flags excluded)."""
-    return df.where(F.col(flag) == F.lit(value))
-
-
-def columns_as_text(cols: Sequence[str]) -> list[Column]:
-    return [F.col(c).cast("string").alias(c) for c in cols]

@@ -11,16 +11,6 @@ city-day. Instead the overlap count is answered from prefix counts:
 (every event ending before ``a`` also starts before ``b``). Both prefix counts
 come from one small per-city calendar table (cities x days covered by events),
 so each booking needs two equi-join lookups and no pairs are ever formed.
-
-Listing overlapping pairs (``overlap_pairs``), where the pairs are the result:
-both sides are cut into fixed day buckets and equi-joined on (group, bucket),
-so the join stays a hash or sort-merge join with a re-check of the overlap, and
-each pair is kept only in the bucket of its first shared day, so no pair is
-emitted twice and no distinct shuffle is needed. The event buckets are counted
-first: within a row bound they are broadcast and the spans stay in place;
-beyond it the span side (the large one) is spread over salts, with the event
-side copied to every salt, so one busy group-bucket is split over several
-tasks.
 """
 
 from __future__ import annotations
@@ -99,58 +89,6 @@ def overlap_counts(
     )
 
 
-def _bucket(day, bucket_days: int):
-    return F.floor(F.unix_date(day) / F.lit(bucket_days))
-
-
-def overlap_pairs(
-    spans: DataFrame,
-    events: DataFrame,
-    group: str,
-    span_start: str,
-    span_end: str,
-    event_start: str,
-    event_end: str,
-    bucket_days: int = 7,
-    salts: int = 8,
-    broadcast_rows: int = 200_000,
-) -> DataFrame:
-    """One row per span row and event row of the same group whose date ranges overlap.
-
-    Ranges are inclusive; the overlap is ``event_start <= span_end and
-    event_end >= span_start``. Spans must have ``span_start <= span_end`` and
-    events ``event_start <= event_end``. Columns of both sides other than
-    ``group`` must have distinct names. A range touches
-    ``length / bucket_days + 2`` buckets at most, so short stays add one or two
-    rows each and long events a few.
-
-    The event buckets are counted first (one number to the driver). Up to
-    ``broadcast_rows`` of them are broadcast, so the spans are never shuffled;
-    beyond that the spans are spread over ``salts`` and joined by shuffle
-    with the event buckets copied to every salt.
-    """
-    span_cols = list(spans.columns)
-    event_cols = [c for c in events.columns if c != group]
-    s = spans.withColumn(
-        "_bucket", F.explode(F.sequence(_bucket(F.col(span_start), bucket_days), _bucket(F.col(span_end), bucket_days)))
-    )
-    e = events.withColumn(
-        "_bucket", F.explode(F.sequence(_bucket(F.col(event_start), bucket_days), _bucket(F.col(event_end), bucket_days)))
-    )
-    if e.count() <= broadcast_rows:
-        joined = s.join(F.broadcast(e), [group, "_bucket"])
-    else:
-        s = s.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in span_cols]), F.lit(salts)))
-        e = e.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        joined = s.join(e, [group, "_bucket", "_salt"])
-    first_shared = _bucket(F.greatest(F.col(span_start), F.col(event_start)), bucket_days)
-    return joined.where(
-        (F.col(event_start) <= F.col(span_end))
-        & (F.col(event_end) >= F.col(span_start))
-        & (F.col("_bucket") == first_shared)
-    ).select(*span_cols, *event_cols)
-
-
 def day_coverage(ranges: list[tuple[DataFrame, str, str, str]], group: str) -> DataFrame:
     """Per group and day: for each ``(frame, start, end, name)``, how many of its ranges cover the day.
 

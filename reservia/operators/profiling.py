@@ -212,40 +212,67 @@ def describe_numeric(df: DataFrame, approx_accuracy: int | None = None) -> DataF
     )
 
 
-def quartile_limits(
-    values: DataFrame, group: Sequence[str], value: str, approx_accuracy: int | None = None
-) -> DataFrame:
-    """Per group: n, q1, median, q3, iqr, and the 1.5 x IQR fences."""
+def value_frequencies(values: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each non-NULL value of each group once, as ``value``, with its ``frequency``."""
     v = F.col(value).cast("double")
-    if approx_accuracy:
-        q = F.percentile_approx(v, [0.25, 0.5, 0.75], approx_accuracy).cast("array<double>")
-    else:
-        q = F.percentile(v, [0.25, 0.5, 0.75])
-    stats = values.groupBy(*group).agg(F.count(v).alias("n"), q.alias("_q"))
-    iqr = F.col("_q")[2] - F.col("_q")[0]
+    return values.where(v.isNotNull()).groupBy(*group, v.alias("value")).agg(F.count("*").alias("frequency"))
+
+
+def _fences(stats: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Name the three quartiles in the array ``_q`` and add the 1.5 x IQR fences."""
+    q1, median, q3 = (F.col("_q")[i] for i in range(3))
+    reach = F.lit(1.5) * (q3 - q1)
     return stats.select(
-        *group,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-        (F.col("_q")[0] - F.lit(1.5) * iqr).alias("lower"),
-        (F.col("_q")[2] + F.lit(1.5) * iqr).alias("upper"),
+        *group, "n", q1.alias("q1"), median.alias("median"), q3.alias("q3"),
+        (q1 - reach).alias("lower"), (q3 + reach).alias("upper"),
     )
 
 
-def fence_counts(values: DataFrame, limits: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group: the limits plus outliers (outside the fences) and whisker ends (inside them).
+def quartile_limits(frequencies: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group: n, exact quartiles and the 1.5 x IQR fences, from ``value_frequencies``.
 
-    ``limits`` has one row per group, so it is small next to ``values``.
+    A running sum over the sorted values tells which of them stand at the
+    quartiles' positions; a quartile between two values is interpolated.
     """
+    totals = frequencies.groupBy(*group).agg(F.sum("frequency").alias("n"))
+    upto = F.sum("frequency").over(
+        Window.partitionBy(*group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    placed = frequencies.withColumn("_upto", upto).join(totals, list(group))
+
+    def at(position: Column) -> Column:
+        here = (F.col("_upto") - F.col("frequency") <= position) & (position < F.col("_upto"))
+        return F.max(F.when(here, F.col("value")))
+
+    quartiles = []
+    for share in (0.25, 0.5, 0.75):
+        position = (F.col("n") - 1) * share
+        quartiles += [at(F.floor(position)), at(F.ceil(position))]
+    found = placed.groupBy(*group, "n").agg(F.array(*quartiles).alias("_at"))
+    between = [
+        F.col("_at")[2 * i] + (F.col("_at")[2 * i + 1] - F.col("_at")[2 * i])
+        * ((F.col("n") - 1) * share - F.floor((F.col("n") - 1) * share))
+        for i, share in enumerate((0.25, 0.5, 0.75))
+    ]
+    return _fences(found.withColumn("_q", F.array(*between)), group)
+
+
+def approx_quartile_limits(values: DataFrame, group: Sequence[str], value: str, accuracy: int) -> DataFrame:
+    """As ``quartile_limits``, but from the values themselves and with estimated quartiles."""
     v = F.col(value).cast("double")
-    joined = values.join(limits, list(group))
-    inside = (v >= F.col("lower")) & (v <= F.col("upper"))
-    return joined.groupBy(*group, "n", "q1", "median", "q3", "lower", "upper").agg(
-        F.count_if(~inside).alias("outliers"),
-        F.min(F.when(inside, v)).alias("whisker_low"),
-        F.max(F.when(inside, v)).alias("whisker_high"),
+    quartiles = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
+    return _fences(values.groupBy(*group).agg(F.count(v).alias("n"), quartiles.alias("_q")), group)
+
+
+def fence_counts(frequencies: DataFrame, limits: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group: the limits plus outliers (outside the fences) and whisker ends (inside them)."""
+    inside = F.col("value").between(F.col("lower"), F.col("upper"))
+    return frequencies.join(limits, list(group)).groupBy(
+        *group, "n", "q1", "median", "q3", "lower", "upper"
+    ).agg(
+        F.sum(F.when(inside, 0).otherwise(F.col("frequency"))).alias("outliers"),
+        F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
+        F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
     )
 
 
@@ -254,8 +281,12 @@ def iqr_outliers(
 ) -> DataFrame:
     """Per group: n, q1, q3, fences, outlier count and percentage."""
     v = prices.where(F.col(value).isNotNull())
-    limits = quartile_limits(v, group, value, approx_accuracy)
-    counted = fence_counts(v, limits, group, value)
+    frequencies = value_frequencies(v, group, value)
+    if approx_accuracy:
+        limits = approx_quartile_limits(v, group, value, approx_accuracy)
+    else:
+        limits = quartile_limits(frequencies, group)
+    counted = fence_counts(frequencies, limits, group)
     pct = pct_of_counts(F.col("outliers"), F.col("n")) if round_pct else (F.col("outliers") * 100.0 / F.col("n"))
     return counted.select(
         *group,
@@ -274,8 +305,8 @@ def box_stats(values: DataFrame, form: str, group: Column, value: Column) -> Dat
     v = values.select(group.cast("string").alias("grp"), value.cast("double").alias("_v")).where(
         F.col("_v").isNotNull()
     )
-    limits = quartile_limits(v, ["grp"], "_v")
-    counted = fence_counts(v, limits, ["grp"], "_v")
+    frequencies = value_frequencies(v, ["grp"], "_v")
+    counted = fence_counts(frequencies, quartile_limits(frequencies, ["grp"]), ["grp"])
     return counted.select(
         F.lit(form).alias("form"),
         "grp",

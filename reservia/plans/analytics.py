@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reservia.operators import profiling, reports
-from reservia.operators.intervals import day_coverage, days_running, overlap_counts, overlap_pairs
+from reservia.operators.intervals import day_coverage, days_running, overlap_counts
 from reservia.sources.tables import read_table
 
 
@@ -180,23 +180,6 @@ def events_during_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("id_reserva", "id_hotel", "id_ciudad", "inicio_estancia", "final_estancia", "n_events")
 
 
-def booking_events_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per booking with a valid stay at a hotel with a city: one row per event of that city overlapping the stay.
-
-    The pair list behind ``events_during_stay``: which events a guest could
-    attend during the stay. Bookings without such an event have no row.
-    """
-    ev = (
-        _valid_events(spark, data_dir)
-        .where(F.col("id_ciudad").isNotNull())
-        .select("id_evento", "nombre_evento", "id_ciudad", "fecha_inicio", "fecha_fin")
-        .dropDuplicates()
-    )
-    return overlap_pairs(
-        _stays(spark, data_dir), ev, "id_ciudad", "inicio_estancia", "final_estancia", "fecha_inicio", "fecha_fin"
-    )
-
-
 def city_day_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and day: bookings whose stay includes the day, and events running on it.
 
@@ -463,18 +446,6 @@ select id_reserva, id_hotel, id_ciudad, inicio_estancia, final_estancia, count(d
 from m group by rid, id_reserva, id_hotel, id_ciudad, inicio_estancia, final_estancia
 """
 
-BOOKING_EVENTS_OVERLAP_SQL = """
-with b as (select distinct * from dw_reservas),
-s as (select b.id_reserva, b.id_hotel, h.id_ciudad, b.inicio_estancia, b.final_estancia
-      from b join dw_hoteles h on b.id_hotel = h.id_hotel
-      where h.id_ciudad is not null and b.inicio_estancia is not null and b.final_estancia >= b.inicio_estancia),
-e as (select distinct id_evento, nombre_evento, id_ciudad, fecha_inicio, fecha_fin from dw_eventos
-      where id_ciudad is not null and fecha_inicio is not null and fecha_fin is not null and fecha_fin >= fecha_inicio)
-select s.id_reserva, s.id_hotel, s.id_ciudad, s.inicio_estancia, s.final_estancia,
-       e.id_evento, e.nombre_evento, e.fecha_inicio, e.fecha_fin
-from s join e on e.id_ciudad = s.id_ciudad and e.fecha_inicio <= s.final_estancia and e.fecha_fin >= s.inicio_estancia
-"""
-
 CITY_DAY_OCCUPANCY_SQL = """
 with b as (select distinct * from dw_reservas),
 s as (select h.id_ciudad, b.inicio_estancia, b.final_estancia

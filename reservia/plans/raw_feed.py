@@ -13,6 +13,7 @@ from reservia.functions.exact import round_ratio
 from reservia.functions.text import name_key as name_key_expr
 from reservia.operators import cleaning, entities, quality
 from reservia.operators.components import mail_components
+from reservia.sinks import replace_table
 from reservia.sources.tables import read_table
 
 RAW = "reservas_brutas"
@@ -233,6 +234,16 @@ def quarantine_bad_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("id_reserva", "fecha_carga", "reasons")
 
 
+def write_quarantine(spark: SparkSession, data_dir: str, valid_path: str, quarantine_path: str) -> None:
+    """Write the valid raw rows and, apart from them, the invalid ones with their reasons.
+
+    Both tables replace those of an earlier run.
+    """
+    valid, bad = quarantine_split(spark, data_dir)
+    replace_table(bad, quarantine_path)
+    replace_table(valid, valid_path)
+
+
 # ---------------------------------------------------------------- reference SQL
 # Independent SQL statements of the same jobs, for DuckDB over the same tables.
 

@@ -9,6 +9,8 @@ to the facts and are broadcast by Spark's size-checked planning.
 from __future__ import annotations
 
 import logging
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from reservia.operators.quality import ForeignKey
 from reservia.operators.ranking import global_row_number
 from reservia.plans import clean, events, raw_feed
 from reservia.session import materialize, scratch_dir
-from reservia.sinks import replace_table, write_table
+from reservia.sinks import publish, read_current, replace_table, write_table
 from reservia.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -199,51 +201,64 @@ def dim_events(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- full load
 
 
+DIMENSIONS = ["dw_ciudad", "dw_hoteles", "dw_clientes", "dw_eventos"]
+
+
+def write_dimension(spark: SparkSession, data_dir: str, table: str, out_path: str) -> DataFrame:
+    """Write one of the ``DIMENSIONS`` to ``out_path``, replacing an earlier one; returns it re-read."""
+    build = dict(zip(DIMENSIONS, (dim_city, dim_hotels, dim_clients, dim_events), strict=True))[table]
+    replace_table(build(spark, data_dir), out_path)
+    return spark.read.parquet(out_path)
+
+
 def load_warehouse_into(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Clean, model and write the five warehouse tables under ``out_dir``; returns row counts.
 
-    ``out_dir`` must not already hold these tables: every table is written new.
-
-    Stage tables (cleaned bookings, listings, selected events) are written
-    once and re-read, so each feeds its dimensions without recomputation.
-    Fact rows without a hotel or client key are written to
-    ``reservas_sin_clave`` instead of ``dw_reservas``. The load fails if the
-    audit of the written tables finds a violation of a blocking rule.
+    Everything is first written to a staging folder beside ``out_dir``, where
+    stage tables (cleaned bookings, listings, selected events) are re-read, so
+    each feeds its dimensions without recomputation. Fact rows without a hotel
+    or client key go to ``reservas_sin_clave`` instead of ``dw_reservas``. The
+    staged tables are audited: if a blocking rule is broken, the load fails and
+    the tables of an earlier load stay as they are. Else they replace those.
     """
     out = out_dir.rstrip("/")
-    write_table(clean.clean_bookings(spark, data_dir), f"{out}/stage_reservas")
-    write_table(clean.extract_competitor_listings(spark, data_dir), f"{out}/stage_competencia")
-    write_table(events.select_weekend_events(spark, data_dir), f"{out}/stage_eventos")
-    cleaned = spark.read.parquet(f"{out}/stage_reservas")
-    selected = spark.read.parquet(f"{out}/stage_eventos")
-
-    write_table(dim_city(spark, data_dir), f"{out}/dw_ciudad")
-    cities = spark.read.parquet(f"{out}/dw_ciudad")
-    write_table(events_dimension_from(selected, cities), f"{out}/dw_eventos")
-    write_table(hotels_from(cleaned, cities), f"{out}/dw_hoteles")
-    hotels = spark.read.parquet(f"{out}/dw_hoteles")
-    write_table(clients_from(cleaned), f"{out}/dw_clientes")
-
+    staged = f"{out}.staged-{uuid.uuid4().hex}"
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{staged}/{name}")
+        return spark.read.parquet(f"{staged}/{name}")
+
+    cleaned = write(clean.clean_bookings(spark, data_dir), "stage_reservas")
+    write(clean.extract_competitor_listings(spark, data_dir), "stage_competencia")
+    selected = write(events.select_weekend_events(spark, data_dir), "stage_eventos")
+    cities = write(dim_city(spark, data_dir), "dw_ciudad")
+    write(events_dimension_from(selected, cities), "dw_eventos")
+    hotels = write(hotels_from(cleaned, cities), "dw_hoteles")
+    write(clients_from(cleaned), "dw_clientes")
     facts = facts_from(cleaned, hotels)
     keyed = F.col("id_hotel").isNotNull() & F.col("id_cliente").isNotNull()
-    write_table(facts.where(keyed), f"{out}/dw_reservas")
-    write_table(facts.where(~keyed), f"{out}/reservas_sin_clave")
+    write(facts.where(keyed), "dw_reservas")
+    write(facts.where(~keyed), "reservas_sin_clave")
 
-    tables = {t: spark.read.parquet(f"{out}/{t}") for t in WAREHOUSE_TABLES}
-    audit = audit_tables(tables)
-    problems = client_mail_problems(tables["dw_clientes"]).count()
-    if problems:
-        log.warning("%d client rows break the mail rules", problems)
-    quality.assert_rules_pass(audit, NON_BLOCKING_RULES)
+    audit_staged(spark, staged)
+    written = [*WAREHOUSE_TABLES, "reservas_sin_clave", "stage_reservas", "stage_competencia", "stage_eventos"]
+    for name in written:
+        publish(spark, f"{staged}/{name}", f"{out}/{name}")
 
     counts = [
         spark.read.parquet(f"{out}/{t}").select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows"))
         for t in WAREHOUSE_TABLES + ["reservas_sin_clave"]
     ]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return reduce(DataFrame.unionByName, counts)
+
+
+def audit_staged(spark: SparkSession, folder: str) -> None:
+    """Raise if the warehouse tables in ``folder`` break a blocking rule; log broken mail rules."""
+    tables = {t: spark.read.parquet(f"{folder}/{t}") for t in WAREHOUSE_TABLES}
+    problems = client_mail_problems(tables["dw_clientes"]).count()
+    if problems:
+        log.warning("%d client rows break the mail rules", problems)
+    quality.assert_rules_pass(audit_tables(tables), NON_BLOCKING_RULES)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +358,7 @@ def run_merge_into(spark: SparkSession, target_path: str, source: DataFrame) ->
     leaves either the old or the new table, never a partial one; running the
     merge again with the same source gives the same table.
     """
-    target = spark.read.parquet(target_path)
+    target = read_current(spark, target_path)
     merged = merge_bookings(target, source.select(*target.columns))
     replace_table(merged, target_path)
     return spark.read.parquet(target_path)

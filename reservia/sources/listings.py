@@ -9,6 +9,8 @@ they are stored and no page ever leaves its task.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +24,40 @@ NAME_PATTERN = r'(?s)<h3\s+class="card-name"\s*>(.*?)</h3>'
 SCORE_PATTERN = r'(?s)class="card-score"\s*>(.*?)</'
 PRICE_PATTERN = r'(?s)<div\s+class="card-price"\s*>(.*?)</div>'
 
-# HTML entities decoded in names, in decoding order ('&amp;' last).
-HTML_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
+ENTITY_PATTERN = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{1,30});"
 
 
 def element_text(fragment: Column) -> Column:
     """Text of an HTML fragment: inner tags removed, entities decoded."""
-    t = F.regexp_replace(fragment, r"<[^>]*>", "")
-    for entity, char in HTML_ENTITIES:
-        t = F.regexp_replace(t, entity, char)
-    return t
+    return decode_entities(F.regexp_replace(fragment, r"<[^>]*>", ""))
+
+
+def decode_entities(text: Column) -> Column:
+    """Replace named, decimal and hexadecimal character references by their characters.
+
+    Each is decoded once, so ``&amp;lt;`` gives ``&lt;``. Unknown names stay as
+    they are, and a non-breaking space becomes a plain one.
+    """
+    names = {**name2codepoint, "apos": ord("'"), "nbsp": ord(" ")}
+    known = F.map_from_arrays(F.lit(list(names)), F.lit([f"{code:08X}" for code in names.values()]))
+
+    def character(reference: Column) -> Column:
+        name = F.regexp_extract(reference, "^&#?[xX]?(.*);$", 1)
+        code = (
+            F.when(reference.rlike("^&#[xX]"), name)
+            .when(reference.startswith("&#"), F.conv(name, 10, 16))
+            .otherwise(F.try_element_at(known, F.regexp_extract(reference, "^&(.*);$", 1)))
+        )
+        number = F.conv(code, 16, 10).cast("long")
+        valid = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+        return F.when(valid, F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")).otherwise(reference)
+
+    decoded = F.transform(F.regexp_extract_all(text, F.lit(ENTITY_PATTERN), F.lit(0)), character)
+    pieces = F.zip_with(
+        F.split(text, ENTITY_PATTERN, -1), decoded,
+        lambda before, char: F.concat(before, F.coalesce(char, F.lit(""))),
+    )
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
 def _non_blank_lines(text: Column) -> Column:

@@ -154,3 +154,28 @@ def test_profile_and_describe_raw_feed_match_pandas(spark):
 def test_select_weekend_events_stage_table(spark, scratch_path):
     out = E.run_select_weekend_events(spark, data_dir("sf0.001"), f"{scratch_path}/ev")
     assert _rows(out) == _rows(E.select_weekend_events(spark, data_dir("sf0.001")))
+
+
+def test_second_load_replaces_the_first_and_a_refused_one_does_not(spark, scratch_path, monkeypatch):
+    d = data_dir("sf0.001")
+    first = _rows(W.load_warehouse_into(spark, d, f"{scratch_path}/dw"))
+    assert _rows(W.load_warehouse_into(spark, d, f"{scratch_path}/dw")) == first
+    before = _rows(spark.read.parquet(f"{scratch_path}/dw/dw_hoteles"))
+
+    def refuse(*_):
+        raise ValueError("rule broken")
+
+    monkeypatch.setattr(W, "audit_staged", refuse)
+    with pytest.raises(ValueError):
+        W.load_warehouse_into(spark, data_dir("sf0.01"), f"{scratch_path}/dw")
+    assert _rows(spark.read.parquet(f"{scratch_path}/dw/dw_hoteles")) == before
+
+
+def test_quarantine_and_dimension_writes_replace_earlier_ones(spark, scratch_path):
+    d = data_dir("sf0.001")
+    for _ in range(2):
+        R.write_quarantine(spark, d, f"{scratch_path}/valid", f"{scratch_path}/bad")
+        cities = W.write_dimension(spark, d, "dw_ciudad", f"{scratch_path}/dw_ciudad")
+    split = spark.read.parquet(f"{scratch_path}/valid").count() + spark.read.parquet(f"{scratch_path}/bad").count()
+    assert split == R.raw_bookings(spark, d).count()
+    assert _rows(cities) == _rows(W.dim_city(spark, d))

@@ -1,16 +1,20 @@
 """Operators on small hand-made rows, compared with brute-force Python versions."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reservia import sinks
 from reservia.operators import cleaning, entities, lookup, profiling, quality
 from reservia.operators.components import mail_components
-from reservia.operators.intervals import day_coverage, overlap_counts, overlap_pairs
+from reservia.operators.intervals import day_coverage, overlap_counts
 from reservia.operators.ranking import global_row_number
 from reservia.sinks import replace_table, write_table
+from reservia.sources.listings import decode_entities
 from reservia.streaming.upsert_log import current_rows, epoch_writer
 
 
@@ -152,38 +156,6 @@ def test_overlap_counts_match_brute_force(spark):
     assert got == expected
 
 
-def test_overlap_pairs_match_brute_force(spark):
-    rnd = random.Random(5)
-    base = dt.date(2025, 1, 1)
-    events = []
-    for i in range(60):
-        s = base + dt.timedelta(days=rnd.randint(0, 60))
-        events.append((i, rnd.randint(1, 3), s, s + dt.timedelta(days=rnd.randint(0, 40))))
-    # Odd rows: a one-day event, an event ending on a week's last day, a repeated event row.
-    events += [(100, 1, base, base), (101, 2, dt.date(2025, 1, 5), dt.date(2025, 1, 8)), events[0]]
-    stays = []
-    for i in range(150):
-        s = base + dt.timedelta(days=rnd.randint(-10, 90))
-        stays.append((f"b{i}", rnd.randint(1, 4), s, s + dt.timedelta(days=rnd.randint(0, 9))))
-    # A stay ending the day an event starts, one starting the day it ends, and a repeated stay row.
-    stays += [("edge1", 2, dt.date(2025, 1, 1), dt.date(2025, 1, 5)), ("edge2", 2, dt.date(2025, 1, 8), dt.date(2025, 1, 8))]
-    stays.append(stays[0])
-    ev = spark.createDataFrame(events, "id_evento int, c int, fi date, ff date")
-    st = spark.createDataFrame(stays, "id string, c int, a date, b date")
-    # broadcast_rows=0 takes the salted shuffle join, the default the broadcast join.
-    for bucket_days, salts, broadcast_rows in [(7, 8, 0), (1, 1, 0), (30, 3, 0), (7, 8, 200_000)]:
-        got = sorted(
-            tuple(r)
-            for r in overlap_pairs(st, ev, "c", "a", "b", "fi", "ff", bucket_days, salts, broadcast_rows).collect()
-        )
-        expected = sorted(
-            (sid, c, a, b, eid, fi, ff)
-            for sid, c, a, b in stays
-            for eid, ec, fi, ff in events
-            if ec == c and fi <= b and ff >= a
-        )
-        assert got == expected
-
 
 def test_day_coverage_matches_brute_force(spark):
     rnd = random.Random(3)
@@ -298,3 +270,36 @@ def test_replayed_epoch_keeps_current_rows(spark, scratch_path):
     write(spark.createDataFrame([("a", 3)], "k string, v int"), 1)
     twice = sorted(tuple(r) for r in current_rows(spark, target, ["k"], None, ["k", "v"]).collect())
     assert once == twice == [("a", 3), ("b", 2)]
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_row_numbers_of_a_large_table(spark, adaptive):
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        rows = spark.range(300_000).select(F.xxhash64("id").alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("more"))
+        ranked = global_row_number(rows, ["key"])
+        stats = ranked.agg(F.count("*"), F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()
+        assert tuple(stats) == (300_000, 1, 300_000, 300_000)
+        before = F.lag("key").over(Window.partitionBy(F.floor(F.col("rank") / 1000)).orderBy("rank"))
+        assert ranked.withColumn("before", before).where("before >= key").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_entities_are_decoded_once(spark):
+    texts = ["Espa&ntilde;a", "Le&#243;n", "Le&#xF3;n", "A &amp;lt; B", "a&nbsp;b", "no &such; &#0; &", "&euro;5", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.t for r in rows.select("i", decode_entities(F.col("t")).alias("t")).orderBy("i").collect()]
+    assert got == ["España", "León", "León", "A &lt; B", "a b", "no &such; &#0; &", "€5", "", None]
+
+
+def test_rerun_after_a_swap_stopped_half_way(spark, scratch_path):
+    path = f"{scratch_path}/t"
+    sinks.replace_table(spark.range(3), path)
+    os.rename(path, f"{path}.previous-00000000000000000001-stopped")  # as if stopped between the renames
+    assert sinks.read_current(spark, path).count() == 3
+    sinks.replace_table(sinks.read_current(spark, path).union(spark.range(3, 5)), path)
+    sinks.append_rows(spark.range(5, 6), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2, 3, 4, 5]
+    with pytest.raises(ValueError):
+        sinks.append_rows(spark.range(2).withColumn("other", F.lit(1)), path)

@@ -28,7 +28,7 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize(
     "job",
-    [A.booking_events_overlap, A.events_during_stay, A.city_day_occupancy, A.events_per_city_day, C.clean_bookings],
+    [A.events_during_stay, A.city_day_occupancy, A.events_per_city_day, C.clean_bookings],
     ids=lambda j: j.__name__,
 )
 def test_plan_has_no_nested_loop_or_python(spark, job):
@@ -62,11 +62,3 @@ def test_shares_sum_to_one_hundred(spark, job):
     tolerance = 0.005 * df.count() + 1e-9
     for c in pct:
         assert abs(sums[c] - 100) <= tolerance, (c, sums[c])
-
-
-def test_overlap_pairs_agree_with_overlap_counts(spark):
-    d = data_dir("sf0.01")
-    keys = ["id_reserva", "id_hotel", "inicio_estancia", "final_estancia"]
-    pairs = A.booking_events_overlap(spark, d).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    counts = A.events_during_stay(spark, d).where(F.col("n_events") > 0).groupBy(*keys).agg(F.sum("n_events").alias("n"))
-    assert pairs.exceptAll(counts).count() == 0 and counts.exceptAll(pairs).count() == 0
