@@ -17,25 +17,29 @@ from pyspark.sql import functions as F
 from reservia.llm.patterns import let
 from reservia.session import materialize
 
-#: ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What separates words: all of ASCII but letters and digits.
+SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def _split(text: Column) -> Column:
+    # Splitting is several times as fast as extracting all matches.
+    return F.array_remove(F.split(text, SEPARATOR), "")
+
+
 def words_of(text: Column) -> Column:
     """The words of ``text`` in order, with A to Z in lower case; an empty array for NULL."""
-    found = F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(WORD), F.lit(0))
-    return F.coalesce(found, F.array().cast("array<string>"))
+    return F.coalesce(_split(F.translate(text, _UPPER, _LOWER)), F.array().cast("array<string>"))
 
 
 def folded_words_of(text: Column) -> Column:
-    """As ``words_of``, with all letters in lower case, which is much faster.
+    """As ``words_of``, with all letters in lower case, which is faster.
 
     Words that are equal in ``words_of`` are equal here too, so the index finds
     all phrases with these, and some more that the comparison then rejects.
     """
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+    return _split(F.lower(text))
 
 
 def phrases_of(items: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
@@ -125,7 +129,7 @@ def find_passages(
     return joined.select(
         F.col("id").alias(id_col),
         F.col("text").alias(text_col),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
+        F.size(F.coalesce(_split(F.col("text")), F.array().cast("array<string>"))).cast("long").alias("n_words"),
         F.coalesce(F.size("candidates"), F.lit(0)).alias("n_candidates"),
         F.when(
             F.col("candidates").isNotNull(),

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 _FACTOR = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -20,7 +20,8 @@ _MASK = (1 << 64) - 1
 
 def word_count(text: Column) -> Column:
     """Words in ``text`` as a long; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    words = F.array_remove(F.split(text, WHITE_SPACE), "")
+    return F.when(text.isNull(), 0).otherwise(F.size(words)).cast("long")
 
 
 def utf8(text: Column) -> Column:
