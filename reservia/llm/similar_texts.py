@@ -6,10 +6,11 @@ down a tree: at each node it picks by hash, on average, slightly more than one
 of its n-grams and goes on below each. The hash is the same for all sets, so
 similar ones tend to pick n-grams they share and end in the same bucket, while
 others part. Small buckets are compared pair by pair; large ones are split on
-further n-grams. What is still large at the bottom is a crowd of near copies,
-whose members are compared with a few of them. The walk is repeated with other
-hashes until a similar pair is missed as rarely as wanted, and each candidate
-pair is then checked on its full texts.
+further n-grams. What is still large at the bottom is a crowd of near copies.
+Its members are compared all with all, block by block as products of matrices,
+which give each text's number of links and who is connected, not a row for each
+pair. The walk is repeated with other hashes until a similar pair is missed as
+rarely as wanted, and every pair is judged on its full texts.
 """
 
 from __future__ import annotations
@@ -60,8 +61,13 @@ def _walk(ngrams: np.ndarray, runs: int, threshold: float) -> list[list[tuple[in
     return levels
 
 
-def _candidates(walks: DataFrame, most: int, hubs: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of texts that meet in a bucket; ``walks`` has one row per text."""
+def _buckets(walks: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Where texts meet; ``walks`` has one row per text.
+
+    First the distinct pairs ``a`` < ``b`` that share a bucket of at most
+    ``most`` texts, then the members (``key`` and ``node``) of the larger
+    buckets that no further n-gram splits.
+    """
     pairs, crowded = None, None
     for level in range(_LEVELS):
         rows = walks.select("key", F.explode(F.col("levels")[level]).alias("n")).select(
@@ -79,17 +85,79 @@ def _candidates(walks: DataFrame, most: int, hubs: int) -> DataFrame:
         found = first.select("a", F.explode(F.slice("keys", F.col("i") + 2, most)).alias("b"))
         pairs = found if pairs is None else pairs.union(found)
         crowded = materialize(sizes.filter(F.col("count") > most).select("node"), "similar-crowds")
+    return pairs.distinct(), rows.join(crowded, "node")
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set has in common with each other one."""
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = count > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common, width = np.zeros((len(sets), len(sets)), "f4"), 1024
+    for start in range(0, int(shared.sum()), width):
+        part = slice(*np.searchsorted(column, (start, start + width)))
+        has = np.zeros((len(sets), width), "f4")
+        has[row[part], column[part] - start] = 1
+        common += has @ has.T
+    return common
+
+
+def _leaders(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first row that it is connected to."""
+    leaders = np.full(len(links), -1)
+    for first in range(len(links)):
+        reached = np.array([first] if leaders[first] < 0 else [], dtype=int)
+        while len(reached):
+            leaders[reached] = first
+            reached = np.flatnonzero(links[reached].any(axis=0) & (leaders < 0))
+    return leaders
+
+
+def _crowd_links(
+    crowds: DataFrame, texts: DataFrame, threshold: float, length: int,
+    block_texts: int = 1024, block_bytes: int = 8 << 20,
+) -> DataFrame:
+    """Links inside crowds: ``key``, a ``leader`` it is connected to, and ``n_links``, to be summed.
 
-    # Each member of a crowd with the members that a few hashes put first.
-    crowd = rows.join(crowded, "node")
-    leaders = crowd.groupBy("node").agg(
-        F.array(*[F.min_by("key", F.xxhash64("key", F.lit(i))) for i in range(hubs)]).alias("keys")
+    ``texts`` has ``key``, ``text`` and ``crowds``, all crowds of the text. A
+    crowd is dealt into blocks of about so many texts or bytes, and each task
+    compares two of them. Texts that meet in several crowds are linked in the
+    first one only.
+    """
+    members = crowds.join(texts, "key")
+    blocks = crowds.join(texts.select("key", F.octet_length("text").alias("bytes")), "key").groupBy("node").agg(
+        F.ceil(F.greatest(F.count("*") / block_texts, F.sum("bytes") / block_bytes)).alias("blocks")
     )
-    led = crowd.join(leaders, "node").select("key", F.explode(F.array_distinct("keys")).alias("other"))
-    led = led.filter("key <> other").select(
-        F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")
+    block, other = F.col("block"), F.col("other")
+    dealt = (
+        members.join(blocks, "node")
+        .withColumn("block", F.pmod(F.xxhash64("key", F.lit(1)), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select(
+            "node", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"),
+            "block", "key", "text", "crowds",
+        )
     )
-    return pairs.union(led).distinct()
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("key", ignore_index=True)
+        sets = [ngram_set(t, length) for t in group["text"]]
+        sizes, common = np.array([len(s) for s in sets]), _common(sets)
+        links = np.zeros(common.shape, bool)
+        for k, row in enumerate(common):
+            links[k] = row / (sizes[k] + sizes - row) >= threshold
+        links &= _common([c[c < group["node"][0]] for c in group["crowds"]]) == 0
+        if group["i"][0] != group["j"][0]:
+            links &= group["block"].to_numpy()[:, None] != group["block"].to_numpy()
+        np.fill_diagonal(links, False)
+        leaders = group["key"].to_numpy()[_leaders(links)]
+        found = pd.DataFrame({"key": group["key"], "leader": leaders, "n_links": links.sum(axis=1)})
+        return found[found["n_links"] > 0]
+
+    return dealt.groupBy("node", "i", "j").applyInPandas(compare, "key long, leader long, n_links long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -119,7 +187,6 @@ def similar_texts(
     length: int = 5,
     recall: float = 0.999,
     most: int = 16,
-    hubs: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -127,9 +194,8 @@ def similar_texts(
 
     A class holds all texts connected by links, and is named by its smallest
     id. Equal texts are one text here: they share a class, and ``n_links``
-    counts the other texts that one was found similar to. In a bucket of more
-    than ``most`` texts that no further n-gram splits, each is compared with
-    ``hubs`` of them, which connects the class but doesn't list all its pairs.
+    counts the other texts that one is similar to. Buckets of up to ``most``
+    texts are compared pair by pair, larger ones in blocks.
     Texts without words are in a class of their own.
     """
     runs = runs_for(recall, threshold)
@@ -158,21 +224,29 @@ def similar_texts(
         return pd.Series(shares, dtype="float64")
 
     walks = materialize(texts.select("key", walk("text").alias("levels")).dropDuplicates(["key"]), "similar-paths")
-    pairs = materialize(_candidates(walks, most, hubs), "similar-pairs")
-    one_each = texts.dropDuplicates(["key"])
-    left = one_each.select(F.col("key").alias("a"), F.col("text").alias("left"))
-    right = one_each.select(F.col("key").alias("b"), F.col("text").alias("right"))
-    similar: Column = jaccard("left", "right") >= threshold
-    links = materialize(
-        pairs.join(left, "a").join(right, "b").filter(similar).select("a", "b"), "similar-links"
+    pairs, crowds = _buckets(walks, most)
+    pairs, crowds = materialize(pairs, "similar-pairs"), materialize(crowds, "similar-crowd-members")
+    crowds_of = crowds.groupBy("key").agg(F.collect_list("node").alias("crowds"))
+    one_each = texts.dropDuplicates(["key"]).join(crowds_of, "key", "left").select(
+        "key", "text", F.coalesce("crowds", F.array().cast("array<long>")).alias("crowds")
     )
+    in_crowds = materialize(
+        _crowd_links(crowds, one_each.filter(F.size("crowds") > 0), threshold, length), "similar-crowd-links"
+    )
+    left = one_each.select(F.col("key").alias("a"), F.col("text").alias("left"), F.col("crowds").alias("crowds_a"))
+    right = one_each.select(F.col("key").alias("b"), F.col("text").alias("right"), F.col("crowds").alias("crowds_b"))
+    apart = pairs.join(left, "a").join(right, "b").filter(~F.arrays_overlap("crowds_a", "crowds_b"))
+    similar: Column = jaccard("left", "right") >= threshold
+    links = materialize(apart.filter(similar).select("a", "b"), "similar-links")
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(
-        F.count("*").alias("n_links")
+    one_by_one = links.select(F.explode(F.array("a", "b")).alias("key"), F.lit(1).alias("n_links"))
+    degree = one_by_one.union(in_crowds.select("key", "n_links")).groupBy("key").agg(
+        F.sum("n_links").alias("n_links")
     )
+    ties = links.union(in_crowds.filter("key <> leader").select("leader", "key"))
     members = materialize(
         rows.withColumn("worded", F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("id", "key", "worded")
-        .join(connected(links), "key", "left").join(degree, "key", "left")
+        .join(connected(ties), "key", "left").join(degree, "key", "left")
         .select("id", "key", "worded", F.coalesce("group", "key").alias("group"), "n_links"),
         "similar-members",
     )

@@ -98,11 +98,32 @@ def test_similar_texts_share_a_class(docs, none):
     assert {r.doc_id for r in kept.collect()} == {i for i, g in enumerate(group) if i == g} | {None}
 
 
-def test_crowd_of_near_copies_is_one_class(spark):
-    base = [f"w{i}" for i in range(200)]
-    crowd = [(i, " ".join([*base[:i], f"x{i}", *base[i + 1 :]])) for i in range(150)]
-    classes = similar_texts.similar_texts(spark.createDataFrame(crowd, "doc_id long, text string"))
-    assert {r.class_id for r in classes.collect()} == {0}
+def test_crowd_of_near_copies_has_all_links(spark):
+    texts = []
+    for i in range(150):
+        words = [f"w{k}" for k in range(200)]
+        for edit in range(i % 6):  # pairs with up to four edits between them are similar
+            words[(7 * i + 31 * edit) % 190 + 5] = f"x{i}-{edit}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[k : k + 5]) for k in range(196)} for w in map(str.split, texts)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(similar_texts.similar_texts(table, recall=0.99999))
+    different = dict(zip(texts, sets))
+    for i, (text, ngrams) in enumerate(zip(texts, sets)):
+        links = sum(t != text and len(ngrams & s) >= 0.8 * len(ngrams | s) for t, s in different.items())
+        assert (found[i].n_links, found[i].class_id) == (links, 0 if links else i)
+
+
+def test_crowd_blocks_find_what_one_block_finds(spark):
+    rnd = random.Random(6)
+    rows = [(i, " ".join(rnd.choice("abc") + str(k) if k in (i, 2 * i) else f"w{k}" for k in range(60)).encode()) for i in range(40)]
+    texts = spark.createDataFrame([(i, t, [5, 9]) for i, t in rows], "key long, text binary, crowds array<long>")
+    crowds = texts.select(F.explode("crowds").alias("node"), "key")
+    for block_texts in (100, 7):
+        found = similar_texts._crowd_links(crowds, texts, 0.8, 5, block_texts).groupBy("key").agg(F.sum("n_links").alias("n"))
+        sets = {i: set(similar_texts.ngram_set(t, 5).tolist()) for i, t in rows}
+        expected = {i: sum(i != j and len(s & t) >= 0.8 * len(s | t) for j, t in sets.items()) for i, s in sets.items()}
+        assert {r.key: r.n for r in found.collect()} == {i: n for i, n in expected.items() if n}
 
 
 def test_mix_comes_near_its_targets(docs, none):
