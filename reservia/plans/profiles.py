@@ -4,6 +4,7 @@ the defaults profile the raw booking feed and its hotel-name column."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reservia.operators import profiling
 from reservia.sources.tables import read_table
@@ -16,6 +17,11 @@ def profile_columns(spark: SparkSession, data_dir: str, table: str = DEFAULT_TAB
     return profiling.profile_columns(read_table(spark, data_dir, table))
 
 
+def sample_rows(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE, n: int = 5) -> DataFrame:
+    """``n`` random rows of a table, or all if it has fewer; every row has the same chance."""
+    return read_table(spark, data_dir, table).orderBy(F.rand()).limit(n)
+
+
 def profile_table(spark: SparkSession, data_dir: str, table: str = DEFAULT_TABLE) -> DataFrame:
     return profiling.profile_table(read_table(spark, data_dir, table))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reservia.functions.text import capitalize
 from reservia.operators import quality
 from reservia.operators.events import event_dimension_columns
-from reservia.operators.lookup import resolve_fk
+from reservia.operators.lookup import orphans, resolve_fk
 from reservia.operators.quality import ForeignKey
 from reservia.operators.ranking import global_row_number
 from reservia.plans import clean, events, raw_feed
@@ -151,21 +151,25 @@ def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class MissingKeys(RuntimeError):
-    """Fact rows without a hotel or client key."""
+    """Fact rows whose hotel or client key is in no dimension."""
 
 
-def assert_fact_keys(facts: DataFrame) -> None:
-    """Raise :class:`MissingKeys` if a fact row has no hotel or client key."""
-    bad = facts.where(F.col("id_hotel").isNull() | F.col("id_cliente").isNull()).limit(1).count()
-    if bad:
-        n = facts.where(F.col("id_hotel").isNull() | F.col("id_cliente").isNull()).count()
-        raise MissingKeys(f"{n} booking fact rows have no hotel or client key")
+def assert_fact_keys(facts: DataFrame, hotels: DataFrame, clients: DataFrame) -> None:
+    """Log how many facts lack a key; raise :class:`MissingKeys` if a key is in no dimension."""
+    lacking = facts.agg(F.count_if(F.col("id_hotel").isNull()), F.count_if(F.col("id_cliente").isNull())).first()
+    log.info("%d booking facts have no hotel key, %d have no client key", *lacking)
+    for key, dimension in (("id_hotel", hotels), ("id_cliente", clients)):
+        unknown = orphans(facts, key, dimension, key).count()
+        if unknown:
+            raise MissingKeys(f"{unknown} booking facts have an {key} that is in no dimension row")
 
 
 def run_fact_bookings(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the fact table (an earlier one is swapped out) after checking every row has its keys."""
-    facts = fact_bookings(spark, data_dir)
-    assert_fact_keys(facts)
+    """Write the fact table (an earlier one is swapped out) after checking its keys against the dimensions."""
+    cleaned = materialize(clean.clean_bookings(spark, data_dir), "clean_bookings")
+    hotels = materialize(hotels_from(cleaned, dim_city(spark, data_dir)), "hotel_dimension")
+    facts = materialize(facts_from(cleaned, hotels), "booking_facts")
+    assert_fact_keys(facts, hotels, clients_from(cleaned))
     replace_table(facts, out_path)
     return spark.read.parquet(out_path)
 

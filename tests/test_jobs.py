@@ -62,11 +62,15 @@ def test_load_warehouse_writes_linked_tables(spark, scratch_path):
     assert counts["dw_reservas"] + counts["reservas_sin_clave"] == cleaned
 
 
-def test_fact_bookings_write_fails_without_keys(spark, scratch_path):
-    facts = W.fact_bookings(spark, data_dir("sf0.001"))
-    if facts.where(F.col("id_hotel").isNull() | F.col("id_cliente").isNull()).count():
-        with pytest.raises(W.MissingKeys):
-            W.run_fact_bookings(spark, data_dir("sf0.001"), f"{scratch_path}/facts")
+def test_fact_bookings_with_keys_of_no_dimension_are_refused(spark, scratch_path):
+    written = W.run_fact_bookings(spark, data_dir("sf0.001"), f"{scratch_path}/facts")
+    assert written.count() == C.clean_bookings(spark, data_dir("sf0.001")).count()
+    hotels = spark.createDataFrame([(1,)], "id_hotel int")
+    clients = spark.createDataFrame([("C0ab",)], "id_cliente string")
+    facts = spark.createDataFrame([(1, "C0ab"), (None, None)], "id_hotel int, id_cliente string")
+    W.assert_fact_keys(facts, hotels, clients)
+    with pytest.raises(W.MissingKeys):
+        W.assert_fact_keys(facts, hotels.limit(0), clients)
 
 
 def test_audit_of_given_warehouse_blocks_a_load(spark):

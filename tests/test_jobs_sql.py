@@ -8,11 +8,14 @@ from reservia.plans import clean as C
 from reservia.plans import events as E
 from reservia.plans import profiles as P
 from reservia.plans import raw_feed as R
+from reservia.plans import upkeep as U
 from reservia.plans import warehouse as W
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, data_root
 
 CASES = {
+    "load_booking_batch": (U.load_booking_batch, U.LOAD_BOOKING_BATCH_SQL),
+    "delete_city": (U.delete_city, U.DELETE_CITY_SQL),
     "dedup_rows": (R.dedup_rows, R.DEDUP_ROWS_SQL),
     "latest_booking_version": (R.latest_booking_version, R.LATEST_BOOKING_VERSION_SQL),
     "dup_row_count": (R.dup_row_count, R.DUP_ROW_COUNT_SQL),
