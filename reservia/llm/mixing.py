@@ -150,26 +150,21 @@ def mix_sources(
         .withColumn("block", F.pmod(place, F.greatest("blocks", F.lit(1))).cast("int"))
     )
 
-    # Blocks of a source in permuted order, with the words before each.
-    order = Window.partitionBy("n").orderBy(row_hash(F.struct("n", "block"), seed + 1), "block")
-    blocks = placed.groupBy("n", "block", "full", "source_size", "target").agg(
-        F.sum("size").alias("words")
+    blocks = _in_order(
+        placed.groupBy("n", "block", "blocks", "full", "source_size", "target").agg(
+            F.sum("size").alias("words")
+        ),
+        seed + 1,
     )
     rest = F.col("target") - F.col("full") * F.col("source_size")
-    blocks = materialize(
-        blocks.withColumn("nth", F.row_number().over(order) - 1)
-        .withColumn("left", rest - F.sum("words").over(order) + F.col("words"))
-        .select("n", "block", "full", "nth", "words", "left"),
-        "mix-blocks",
-    )
+    blocks = blocks.withColumn("left", rest - F.col("words_before"))
     whole, begun = F.col("words") <= F.col("left"), F.col("left") > 0
+    # Every full round takes all blocks, the last one only the first of them.
     drawn = blocks.select(
         "n", "block", F.explode(F.sequence(F.lit(0), F.col("full"))).alias("round"),
-        "full", "nth", "words", "left",
+        "full", "nth", "n_blocks", "left",
     ).filter((F.col("round") < F.col("full")) | begun)
-    drawn = drawn.withColumn(
-        "place", F.row_number().over(Window.partitionBy("n").orderBy("round", "nth")) - 1
-    )
+    drawn = drawn.withColumn("place", F.col("round") * F.col("n_blocks") + F.col("nth"))
     shards = _deal_blocks(drawn, len(totals), ceil(sum(targets) / shard_words), seed)
     homes = drawn.join(shards, ["n", "place"]).groupBy("n", "block").agg(
         F.array_sort(F.collect_list(F.struct("round", "shard"))).alias("homes")
@@ -200,6 +195,36 @@ def mix_sources(
     )
 
 
+def _in_order(blocks: DataFrame, salt: int, band_blocks: int = 10_000) -> DataFrame:
+    """Put the blocks of each source in a permuted order.
+
+    Adds ``nth``, counted from 0, ``words_before`` and ``n_blocks`` of the
+    source. The order is cut into bands of about ``band_blocks``, so that no
+    task sorts all blocks of a large source; only sums per band are added up.
+    """
+    order = row_hash(F.struct("n", "block"), salt)
+    share = order / F.lit(2.0**64) + 0.5  # grows with the hash, from 0 to 1
+    band = Window.partitionBy("n", "band").orderBy(order, "block")
+    banded = blocks.withColumn("band", F.floor(share * F.ceil(F.col("blocks") / band_blocks)))
+    ordered = materialize(
+        banded.withColumn("in_band", F.row_number().over(band) - 1)
+        .withColumn("words_in_band", F.sum("words").over(band) - F.col("words")),
+        "mix-blocks",
+    )
+    source = Window.partitionBy("n")
+    bands = ordered.groupBy("n", "band").agg(F.count("*").alias("size"), F.sum("words").alias("sum"))
+    bands = bands.select(
+        "n", "band", F.sum("size").over(source).alias("n_blocks"),
+        (F.sum("size").over(source.orderBy("band")) - F.col("size")).alias("earlier_blocks"),
+        (F.sum("sum").over(source.orderBy("band")) - F.col("sum")).alias("earlier_words"),
+    )
+    return (
+        ordered.join(bands, ["n", "band"])
+        .withColumn("nth", F.col("earlier_blocks") + F.col("in_band"))
+        .withColumn("words_before", F.col("earlier_words") + F.col("words_in_band"))
+    )
+
+
 def _deal_blocks(drawn: DataFrame, n_sources: int, n_shards: int, seed: int) -> DataFrame:
     """Columns ``n``, ``place`` and ``shard``: the shard of each drawn block of each source.
 
@@ -227,7 +252,7 @@ def _deal_blocks(drawn: DataFrame, n_sources: int, n_shards: int, seed: int) ->
                     start = start + part
 
     schema = "first int, last int, quota array<long>, start array<long>"
-    return spark.createDataFrame(ranges, schema).mapInPandas(grow, "n int, place int, shard int")
+    return spark.createDataFrame(ranges, schema).mapInPandas(grow, "n int, place long, shard int")
 
 
 def mixed_texts(

@@ -143,6 +143,22 @@ def test_mix_comes_near_its_targets(docs, none):
     assert mixing.mixed_texts(docs, mix).schema == docs.schema
 
 
+def test_blocks_are_in_one_order_however_many_bands(spark):
+    blocks = spark.range(500).select(
+        (F.col("id") % 2).cast("int").alias("n"), F.col("id").alias("block"),
+        F.lit(250).alias("blocks"), (F.col("id") % 7).alias("words"),
+    )
+    one, many = (
+        sorted((r.n, r.nth, r.block, r.words, r.words_before, r.n_blocks) for r in mixing._in_order(blocks, 5, size).collect())
+        for size in (1000, 20)
+    )
+    assert one == many
+    for n in (0, 1):
+        mine = [r for r in one if r[0] == n]
+        assert [r[1] for r in mine] == list(range(250)) and {r[5] for r in mine} == {250}
+        assert [r[4] for r in mine] == [sum(r[3] for r in mine[:k]) for k in range(250)]
+
+
 def test_shares_stop_at_their_limit():
     assert mixing.share_out([10, 100, 100], [3, 1, 2], 150, 2) == [20, pytest.approx(130 / 3), pytest.approx(260 / 3)]
 
