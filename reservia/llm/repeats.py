@@ -78,7 +78,7 @@ def _file_windows(
 
     at = np.flatnonzero(first)
     if not len(at):
-        return np.empty(0, _RUN), np.empty(0, "u4"), repeats
+        return np.empty(0, _RUN), np.empty(0, "u8"), repeats
     new = np.ones(len(at), bool)
     new[1:] = (np.diff(at) != 1) | (halves[at[1:]] != halves[at[:-1]]) | (starts[at[1:]] == 0)
     begin = np.flatnonzero(new)
@@ -92,7 +92,16 @@ def _file_windows(
     source = at[begin]
     runs["half"], runs["id"], runs["tie"] = halves[source], ids[source], ties[source]
     runs["start"], runs["windows"] = starts[source], np.diff(np.append(begin, len(at)))
-    return runs, (windows[at] >> np.uint64(32)).astype("u4"), repeats
+    return runs, windows[at], repeats
+
+
+def _pack(runs: np.ndarray) -> bytes:
+    """The first byte of all runs, then the second and so on, which compresses better."""
+    return runs.view("u1").reshape(-1, _RUN.itemsize).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(data, "u1").reshape(_RUN.itemsize, -1).T.tobytes(), _RUN)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, bytes]]]:
@@ -118,7 +127,7 @@ def _later_windows(runs: np.ndarray, windows: np.ndarray, length: int) -> np.nda
     sizes = runs["windows"][alive].astype("i8")
     of = np.repeat(alive, sizes)
     nth = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    same = (kind[of].astype("u8") << np.uint64(32)) | windows[(ends - runs["windows"])[of] + nth]
+    same = windows[(ends - runs["windows"])[of] + nth]
     ids, ties, starts = runs["id"][of], runs["tie"][of], runs["start"][of] + nth.astype("u4")
     order = np.lexsort((starts, ties, ids, same))
     same, ids, ties, starts = same[order], ids[order], ties[order], starts[order]
@@ -151,7 +160,7 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
             before = np.append(0, np.cumsum(runs["windows"], dtype="i8"))[borders]
             home = repeats["id"] % buckets
             rows = [
-                (b, runs[borders[b] : borders[b + 1]].tobytes(),
+                (b, _pack(runs[borders[b] : borders[b + 1]]),
                  windows[before[b] : before[b + 1]].tobytes(), repeats[home == b].tobytes())
                 for b in np.union1d(bucket, home).tolist()
             ]
@@ -163,9 +172,10 @@ def find_repeats(texts: DataFrame, length: int) -> DataFrame:
             )
 
     def compare(bucket: pa.Table) -> pa.Table:
-        runs, windows, repeats = (
+        runs = np.concatenate([_unpack(data) for data in bucket["runs"].to_pylist()])
+        windows, repeats = (
             np.frombuffer(b"".join(bucket[name].to_pylist()), kind)
-            for name, kind in (("runs", _RUN), ("windows", "u4"), ("repeats", _REPEAT))
+            for name, kind in (("windows", "u8"), ("repeats", _REPEAT))
         )
         found = np.concatenate([repeats, _later_windows(runs, windows, length)])
         return pa.table({name: found[name].astype("i8") for name in _REPEAT.names})

@@ -80,6 +80,13 @@ def test_repeated_windows_go(docs, none):
     assert repeats.drop_repeats(none).count() == 0
 
 
+def test_a_line_in_many_texts_takes_no_other_words_along(spark):
+    line = " ".join(f"w{k}" for k in range(19))
+    rows = [(i, " ".join(f"{line} {n}" for n in range(2500 * i, 2500 * (i + 1)))) for i in range(24)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    assert repeats.drop_repeats(texts).agg(F.sum("n_removed")).first()[0] == 0
+
+
 def test_similar_texts_share_a_class(docs, none):
     texts = made_up_texts()
     sets = [{tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if (w := words_of(t)) else set() for t in texts]
