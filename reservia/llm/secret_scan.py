@@ -27,8 +27,8 @@ HEX = r"[0-9a-f]{16,}+"
 IDENTIFIER = rf"(?<!\w)(?i:client_?id|user(?:name)?|login|account)(?!\w){_ASSIGNED}[A-Za-z0-9@._-]{{4,64}}"
 ENDPOINT = r"""(?<!\w)(?:https?|ftp|jdbc:\w{1,20}|s3|amqp|redis)://[^\s"'<>]{4,200}"""
 RANDOM = (
-    r"(?<![A-Za-z0-9+/_=.-])(?=[a-z+/_-]{0,40}[A-Z0-9])(?=[^0-9\s]{0,40}[0-9])(?=[^A-Z\s]{0,40}[A-Z])"
-    r"(?=[^a-z\s]{0,40}[a-z])[A-Za-z0-9+/_-]{20,128}+(?![A-Za-z0-9+/_=.-])"
+    r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
+    r"[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/_=.-])"
 )
 
 #: Kinds of spans in the order in which those with one start are listed.
@@ -85,29 +85,32 @@ def link_parts(spans: DataFrame, scope: int) -> DataFrame:
     """The weak candidates with a complementary part at most ``scope`` characters away.
 
     A random string needs an identifier, an identifier a random string, and an
-    endpoint is reported beside a random string that has an identifier. The
-    join is on stretches of ``scope`` characters and their neighbours, so each
-    candidate meets only what is near it.
+    endpoint is reported beside a random string that has an identifier. A random
+    string that is the value of an identifier is no secret to it. The join is on
+    stretches of ``scope`` characters and their neighbours, so each candidate
+    meets only what is near it.
     """
-    stretch = F.floor(F.col("start") / scope)
+    first, last = F.floor(F.col("start") / scope), F.floor(F.col("end") / scope)
 
-    def near(left: DataFrame, right: DataFrame) -> DataFrame:
-        """Spans of ``left`` that have one of ``right`` within the scope."""
-        reach = left.withColumn("at", F.explode(F.sequence(stretch - 1, stretch + 1)))
+    def near(left: DataFrame, right: DataFrame, apart: bool = True) -> DataFrame:
+        """Spans of ``left`` with one of ``right`` within the scope, and outside of them if ``apart``."""
+        reach = left.withColumn("at", F.explode(F.sequence(first - 1, last + 1)))
         others = right.select(
             F.col("id").alias("_id"), F.col("digest").alias("_digest"),
-            stretch.alias("_at"), F.col("start").alias("_start"),
+            F.explode(F.sequence(first, last)).alias("_at"),
+            F.col("start").alias("_start"), F.col("end").alias("_end"),
         )
+        away = F.greatest(F.col("_start") - F.col("end"), F.col("start") - F.col("_end"))
         same = (
             F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
-            & (F.col("at") == F.col("_at")) & (F.abs(F.col("start") - F.col("_start")) <= scope)
+            & (F.col("at") == F.col("_at")) & (away <= scope) & (away >= 0 if apart else F.lit(True))
         )
         return reach.join(others, same, "left_semi").drop("at").distinct()
 
     random = spans.filter("kind = 'random'")
     secrets = near(random, spans.filter("kind in ('identifier', 'access')"))
     identifiers = near(spans.filter("kind = 'identifier'"), random)
-    return secrets.union(identifiers).union(near(spans.filter("kind = 'endpoint'"), secrets))
+    return secrets.union(identifiers).union(near(spans.filter("kind = 'endpoint'"), secrets, apart=False))
 
 
 def scan_secrets(

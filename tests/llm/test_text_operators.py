@@ -273,6 +273,24 @@ def test_secrets_and_their_parts(spark, docs, none):
     assert secret_scan.scan_secrets(docs).count() == docs.count() and secret_scan.scan_secrets(none).count() == 0
 
 
+def test_secrets_after_names_with_padding_and_of_any_length(spark):
+    # All credentials here are made up for the test.
+    weak = "Zk3vQ9xLm2Tt7RbW5nYc8HdP"
+    texts = [
+        f"aws_access_key_id=AKIAABCDEFGHIJKLMN\naws_secret_access_key={weak}/{weak}",
+        f"user=annette\nkey {weak}==",
+        f"{weak * 20}\nuser=annette",
+        f"client_id={weak}",
+        f"user=annette {weak}=1",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {i: [(s.kind, texts[i][s.start : s.end]) for s in r.spans] for i, r in by_id(secret_scan.scan_secrets(rows)).items()}
+    assert got[0] == [("access", "AKIAABCDEFGHIJKLMN"), ("random", f"{weak}/{weak}")]
+    assert got[1] == [("identifier", "user=annette"), ("random", f"{weak}==")]
+    assert got[2] == [("random", weak * 20), ("identifier", "user=annette")]
+    assert got[3] == got[4] == []
+
+
 def test_language_model_is_the_plain_one(docs, none):
     model = language_model.fit_language_model(docs, shard_bytes=2000)
     texts = [r.text for r in docs.collect()]
