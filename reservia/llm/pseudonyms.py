@@ -18,17 +18,22 @@ from reservia.llm.patterns import gaps, let, matches
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)"
-DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d/[01]\d/(?:19|20)\d\d)(?![\w/-])"
+DATE = (
+    r"(?<![\w/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d"
+    r"|[0-3]?\d(?:/[0-3]?\d/|\.[0-3]?\d\.)(?:19|20)\d\d)(?![\w/-])"
+)
 CARD = r"(?<![\w+.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\w)"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 PHONE = (
-    r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])"
-    r"\d{3,4}[ .-]?\d{3,4}(?![\w-])"
+    r"(?<![\w+.-])(?:\+\d{1,3}[ .-]?\d{7,12}|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])"
+    r"\d{3,4}[ .-]?\d{3,4})(?![\w-])"
 )
 PERSONAL = "|".join([EMAIL, ADDRESS, DATE, CARD, SOCIAL, PHONE])
 
 _ROUNDS = 8  #: even, so that both halves end where they began
 _FIRST_DAY = "1900-01-01"
+#: Notations of dates, whatever separates their parts; the first that fits a date is taken.
+_DATE_FORMATS = ["yyyy-MM-dd", "dd-MM-yyyy", "MM-dd-yyyy", "d-M-yyyy", "M-d-yyyy"]
 
 
 def _keyed_number(key: str, step: Column, value: Column) -> Column:
@@ -133,26 +138,36 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A date from 1900 to 2079 becomes another one; others, and invalid ones, stay."""
-    slashed = value.contains("/")
-    day = F.try_to_date(value, "yyyy-MM-dd")
-    day = F.when(slashed, F.try_to_date(value, "dd/MM/yyyy")).otherwise(day)
-    n = F.datediff(day, F.lit(_FIRST_DAY).cast("date")).cast("long")
+    """A date from 1900 to 2079 becomes another one; others, and invalid ones, stay.
+
+    Where both the day and the month could come first, the day does.
+    """
+    dashed = F.translate(value, "/.", "--")
+    days = [F.try_to_date(dashed, f) for f in _DATE_FORMATS]
+    n = F.datediff(F.coalesce(*days), F.lit(_FIRST_DAY).cast("date")).cast("long")
     other = let(permute_number(n, 1 << 8, f"{key}|date"), lambda m: F.date_add(
         F.lit(_FIRST_DAY).cast("date"), m.cast("int")
     ))
-    text = F.when(slashed, F.date_format(other, "dd/MM/yyyy")).otherwise(
-        F.date_format(other, "yyyy-MM-dd")
-    )
-    return F.when(n.between(0, (1 << 16) - 1), text).otherwise(value)
+    text = let(other, lambda date: F.coalesce(*[
+        F.when(day.isNotNull(), F.date_format(date, f)) for day, f in zip(days, _DATE_FORMATS, strict=True)
+    ]))
+    separator = F.substring(F.regexp_replace(value, r"\d", ""), 1, 1)
+    return F.when(n.between(0, (1 << 16) - 1), F.replace(text, F.lit("-"), separator)).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Permute the digits after the first, so that numbers written differently stay linked."""
-    digits = F.regexp_replace(value, r"\D", "")
-    other = let(digits, lambda d: F.concat(
-        F.substr(d, F.lit(1), F.lit(1)), permute_text(F.substr(d, F.lit(2)), f"{key}|phone")
-    ))
+    """Permute the last nine digits, or all but the first if there are fewer.
+
+    So numbers written differently stay linked, be it with or without the country code.
+    """
+
+    def replace(digits: Column) -> Column:
+        kept = F.greatest(F.length(digits) - 9, F.lit(1))
+        return F.concat(
+            F.substr(digits, F.lit(1), kept), permute_text(F.substr(digits, kept + 1), f"{key}|phone")
+        )
+
+    other = let(F.regexp_replace(value, r"\D", ""), replace)
     return let(other, lambda d: _refill(value, d))
 
 

@@ -255,6 +255,22 @@ def test_pseudonyms_keep_format_and_links(spark, docs, none):
     assert sorted(r.n for r in numbers.collect()) == list(range(256))
 
 
+def test_pseudonyms_of_dates_and_phones_in_every_notation(spark):
+    # All personal data here is made up for the test.
+    dates = ["1980-12-25", "25/12/1980", "12/25/1980", "25.12.1980"]
+    phones = ["+14155552671", "+1 4155552671", "+1 (415) 555-2671", "+1.415.555.2671", "(415) 555-2671", "415-555-2671"]
+    values = [*dates, *phones, "1.5.1980", "99.99.1980"]
+    rows = spark.createDataFrame([(i, f"on {v}, so") for i, v in enumerate(values)], "doc_id long, text string")
+    found = by_id(pseudonyms.pseudonymise(rows, "key"))
+    new = [found[i].text.removeprefix("on ").removesuffix(", so") for i in range(len(values))]
+    assert not set(new[:-1]) & set(values) and new[-1] == values[-1]
+    year, month, day = new[0].split("-")
+    assert new[1:4] == [f"{day}/{month}/{year}", f"{month}/{day}/{year}", f"{day}.{month}.{year}"]
+    assert len({re.sub(r"\D", "", n)[-10:] for n in new[4:10]}) == 1
+    assert [re.sub(r"\d", "0", n) for n in new[4:10]] == [re.sub(r"\d", "0", p) for p in phones]
+    assert re.fullmatch(r"\d\d?\.\d\d?\.\d{4}", new[10])
+
+
 def test_secrets_and_their_parts(spark, docs, none):
     # All credentials here are made up for the test.
     weak = "Zk3vQ9xLm2Tt7RbW5nYc8HdP"
