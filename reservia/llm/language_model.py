@@ -1,4 +1,4 @@
-"""Score texts with a two-word language model kept in a compact trie on disk.
+"""Score texts with a three-word language model kept in a compact trie on disk.
 
 The first level of the trie holds every word of the training texts by hash,
 with its count and the share of probability that its rare successors leave
@@ -7,9 +7,11 @@ with quantised smoothed probabilities. Both levels are Elias-Fano coded: a
 sequence that only grows, be it of hashes or of pointers from words to their
 stretches, is stored as one bit per step, plus a few low bits per entry. A word
 pair is looked up by finding the first word, following its pointers and
-searching the second word among its successors alone.
+searching the second word among its successors alone. Runs of three words are
+kept the same way: their first two words together have an entry like a word's,
+with the third among its successors.
 
-The trie is cut into shards by the first word's hash. Tasks build them side by
+The trie is cut into shards by the hash of the entry. Tasks build them side by
 side and write them to the shared folder; scoring tasks map them into memory,
 so the workers of a machine share the pages and the model may exceed memory.
 """
@@ -33,7 +35,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reservia.llm.text import scramble, utf8, word_hashes
+from reservia.llm.text import join_hashes, scramble, utf8, word_hashes
 from reservia.session import scratch_dir
 
 #: Before the first word and after the last; a word never holds a space.
@@ -180,11 +182,11 @@ class LanguageModel:
     def score(self, texts: list[bytes]) -> pd.DataFrame:
         """Tokens, known tokens and both log10 probabilities of each text."""
         heads, tokens, text = _pairs(texts)
-        words, at = np.unique(np.concatenate([heads, tokens]), return_inverse=True)
-        heads_at, tokens_at = at[: len(heads)], at[len(heads) :]
+        words, at = np.unique(np.concatenate([heads, _contexts(heads), tokens]), return_inverse=True)
+        heads_at, tokens_at = at[: -len(tokens)], at[-len(tokens) :]
         entry, count, left = np.full(len(words), -1), np.zeros(len(words)), np.ones(len(words))
-        share = np.zeros(len(tokens))
-        nexts = (tokens >> np.uint64(32)).astype("u4")
+        share = np.zeros(len(heads_at))
+        nexts = np.tile((tokens >> np.uint64(32)).astype("u4"), 2)
         home = (words % np.uint64(self.shards)).astype("i4")
         by_home = np.argsort(home, kind="stable")
         pair_home = home[heads_at]
@@ -203,13 +205,15 @@ class LanguageModel:
             pairs = pairs[entry[heads_at[pairs]] >= 0]
             share[pairs] = shard.follow(entry[heads_at[pairs]], nexts[pairs])
         alone = (count[tokens_at] + 1) / (self.tokens + self.words + 1)
+        after_one, after_two = np.split(share, 2)
+        left_one, left_two = np.split(left[heads_at], 2)
         n = len(texts)
         return pd.DataFrame(
             {
                 "n_tokens": np.bincount(text, minlength=n),
                 "n_known": np.bincount(text, count[tokens_at] > 0, n).astype("i8"),
                 "base_score": np.bincount(text, np.log10(alone), n),
-                "score": np.bincount(text, np.log10(share + left[heads_at] * alone), n),
+                "score": np.bincount(text, np.log10(after_two + left_two * (after_one + left_one * alone)), n),
             }
         )
 
@@ -228,6 +232,13 @@ def _pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     )
 
 
+def _contexts(heads: np.ndarray) -> np.ndarray:
+    """Each of ``heads`` together with the word before it, as one hash."""
+    before = np.append(_BEGIN, heads[:-1])
+    before[heads == _BEGIN] = _BEGIN
+    return scramble(join_hashes(before, heads, 1))
+
+
 def _batches(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
     """Lists of texts of some megabytes together, so that memory doesn't follow their number."""
     batch, size = [], 0
@@ -242,14 +253,14 @@ def _batches(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
 
 
 def fit_language_model(
-    docs: DataFrame, text_col: str = "text", least: int = 2, discount: float = 0.75,
-    shard_bytes: int = 32 << 20,
+    docs: DataFrame, text_col: str = "text", least: int = 1, discount: float = 0.75,
+    shard_bytes: int = 16 << 20,
 ) -> LanguageModel:
     """Learn from all texts of ``docs``.
 
     Words are lower-cased from A to Z; each text ends with a token of its own.
-    Word pairs seen fewer than ``least`` times, which are most of them, aren't
-    stored: what the ``discount`` and they leave over goes to single words.
+    Runs of two and three words seen fewer than ``least`` times aren't stored.
+    What the ``discount`` and they leave over goes to runs of one word less.
     NULL counts as the empty text. A table without rows gives a model that
     knows no word.
     """
@@ -260,15 +271,15 @@ def fit_language_model(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(text for b in batches for text in b.column(0).to_pylist()):
             heads, tokens, _ = _pairs(batch)
-            words, at, counts = np.unique(
-                np.append(tokens, _BEGIN), return_inverse=True, return_counts=True
-            )
-            counts[at[-1]] -= 1  # the beginning has successors but is no token
+            words, at = np.unique(np.concatenate([tokens, _contexts(heads), [_BEGIN]]), return_inverse=True)
+            tokens_at, contexts_at = at[: len(tokens)], at[len(tokens) : -1]
+            heads_at = np.where(heads == _BEGIN, at[-1], np.roll(tokens_at, 1))
+            counts = np.bincount(tokens_at, minlength=len(words))
             order = np.argsort(words % np.uint64(shards), kind="stable")
             home, rank = (words % np.uint64(shards))[order], np.argsort(order)
-            head = rank[np.searchsorted(words, heads)].astype("u8")
+            head = rank[np.append(heads_at, contexts_at)].astype("u8")
             pairs, found = np.unique(
-                (head << np.uint64(32)) | (tokens >> np.uint64(32)), return_counts=True
+                (head << np.uint64(32)) | np.tile(tokens >> np.uint64(32), 2), return_counts=True
             )
             head = (pairs >> np.uint64(32)).astype("i8")
             sizes = np.bincount(head, minlength=len(words)).astype("u4")

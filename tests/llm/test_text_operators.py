@@ -307,24 +307,31 @@ def test_secrets_after_names_with_padding_and_of_any_length(spark):
     assert got[3] == got[4] == []
 
 
-def test_language_model_is_the_plain_one(docs, none):
-    model = language_model.fit_language_model(docs, shard_bytes=2000)
+@pytest.mark.parametrize(("options", "least"), [({}, 1), ({"least": 2}, 2)])
+def test_language_model_is_the_plain_one(docs, none, options, least):
+    model = language_model.fit_language_model(docs, shard_bytes=2000, **options)
     texts = [r.text for r in docs.collect()]
     tokens = [[b" begin", *words_of((t or "").lower()), b" end"] for t in texts]
     single = Counter(w for t in tokens for w in t[1:])
-    pairs = Counter(p for t in tokens for p in zip(t, t[1:]))
-    heads = Counter(w for t in tokens for w in t[:-1])
-    kept = {p: (c - 0.75) / heads[p[0]] for p, c in pairs.items() if c > 1}
-    left = Counter({w: 1.0 for w in heads})
-    for (head, _), share in kept.items():
-        left[head] -= share
+    runs = Counter(r for t in tokens for r in [*zip(t, t[1:]), *zip([t[0], *t], t, t[1:])])
+    heads = Counter()
+    for run, n in runs.items():
+        heads[run[:-1]] += n
+    kept = {run: (n - 0.75) / heads[run[:-1]] for run, n in runs.items() if n >= least}
+    left = Counter({head: 1.0 for head in heads})
+    for run, share in kept.items():
+        left[run[:-1]] -= share
     total = sum(single.values()) + len(single) + 1
     assert (model.tokens, model.words) == (sum(single.values()), len(single))
     scored = docs.select("text", language_model.text_scores(model, F.col("text")).alias("s")).collect()
     for row in scored:
         words = [b" begin", *words_of((row.text or "").lower()), b" end"]
         alone = [(single[w] + 1) / total for w in words[1:]]
-        exact = sum(math.log10(kept.get(p, 0) + left[p[0]] * a) for p, a in zip(zip(words, words[1:]), alone))
+        exact = 0
+        for run, p in zip(zip([words[0], *words], words, words[1:]), alone):
+            for part in (run[1:], run):
+                p = kept.get(part, 0) + left[part[:-1]] * p
+            exact += math.log10(p)
         assert row.s.n_tokens == len(alone) and row.s.base_score == pytest.approx(sum(map(math.log10, alone)))
         assert row.s.score == pytest.approx(exact, abs=0.02 * len(alone))
     empty = language_model.fit_language_model(none)
