@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reservia.llm import contamination, mixing, pseudonyms, quality_rules, similar_texts
-from reservia.llm.queries import pseudonym_key
+from reservia.llm.queries import MIX_SHARE, pseudonym_key
 from reservia.session import materialize, table_path
 
 
@@ -40,7 +40,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents as often as the mix of sources takes them, shuffled within shards."""
-    places = mixing.mix_sources(docs, lambda n: (3, 1, 2)[n % 3])
+    places = mixing.mix_sources(docs, lambda n: (3, 1, 2)[n % 3], total_share=MIX_SHARE)
     return mixing.mixed_texts(docs, places)
 
 

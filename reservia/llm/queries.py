@@ -22,6 +22,9 @@ from reservia.llm import (
 from reservia.session import table_path
 
 
+MIX_SHARE = 1.5  #: words of a mix of sources, as a multiple of the corpus's
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -38,7 +41,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     Sources weigh 3, 1, 2, 3, 1, 2 and so on, and none is used more than twice.
     """
     mix = mixing.mix_sources(
-        _table(spark, data_dir, "documents"), lambda n: (3, 1, 2)[n % 3], total_share=1.5
+        _table(spark, data_dir, "documents"), lambda n: (3, 1, 2)[n % 3], total_share=MIX_SHARE
     )
     return mix.select(
         "doc_id", "size", "source_size", "target",

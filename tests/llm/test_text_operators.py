@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reservia.llm import (
     contamination,
     language_model,
@@ -150,6 +151,12 @@ def test_mix_comes_near_its_targets(docs, none):
     assert mixing.mixed_texts(docs, mix).schema == docs.schema
 
 
+def test_pipeline_mixes_one_and_a_half_times_the_corpus(spark):
+    rows = [(i, "one two three four", f"s{i % 3}") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert abs(corpus_pipeline.mix(spark, docs, "").count() - 450) <= 3
+
+
 def test_blocks_are_in_one_order_however_many_bands(spark):
     blocks = spark.range(500).select(
         (F.col("id") % 2).cast("int").alias("n"), F.col("id").alias("block"),
