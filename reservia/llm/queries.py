@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reservia.llm import (
+    clustering,
     contamination,
     language_model,
+    manifest,
     mixing,
+    packing,
     pseudonyms,
     quality_model,
     quality_rules,
@@ -156,3 +159,48 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = similar_texts.similar_texts(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "class_id", "n_links")
+
+
+#: What the manifest of the documents vouches for, in this order.
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def audited_manifest(docs: DataFrame) -> DataFrame:
+    """The manifest of all documents, and whether each one's copy still agrees with it.
+
+    ``docs`` are documents with a struct column ``received``: the same columns as
+    some recipient holds them. The documents of each language form one tree.
+    """
+    received = manifest.row_digest([f"received.{name}" for name in MANIFEST_COLUMNS])
+    rows = docs.select(
+        "doc_id", "lang", manifest.row_digest(MANIFEST_COLUMNS).alias("leaf"), received.alias("received")
+    )
+    proven = manifest.merkle_proofs(rows, F.col("leaf"), order_by=["doc_id"], group_by="lang")
+    audited = proven.select(
+        "doc_id", "leaf", F.col("proof.group_root").alias("subroot"), "proof.root",
+        F.sha2(manifest.siblings(F.col("proof.path")), 256).alias("proof_sha256"),
+        manifest.folded_root(F.col("received"), F.col("proof.path")).alias("folded_root"),
+    )
+    return audited.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings: each vector's cluster and its distance from the centre."""
+    clustered = clustering.cluster_vectors(_table(spark, data_dir, "embeddings"))
+    centre = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return clustered.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centre, 256).alias("centroid_sha256")
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the pieces of each document stand in training sequences of 4,096 tokens.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_texts(_table(spark, data_dir, "documents"), file)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+        "sequence_tokens",
+    )
