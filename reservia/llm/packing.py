@@ -16,6 +16,7 @@ is tokenized twice.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,19 +29,34 @@ from tokenizers import Tokenizer
 
 from reservia.llm.text import utf8
 
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 1_000_000
 _CACHED_BYTES = 64  #: longer words are encoded anew each time
+#: Punctuation that neither starts a contraction nor belongs to a special token.
+_MARKS = b'.,;:!?"#$%&()*+-/=@[]^_`{}~'
 
 
 class WordIds(dict):
-    """The token ids of words, as bytes; each word is encoded when first asked for."""
+    """The token ids of words, as bytes; each word is encoded when first asked for.
+
+    Most new words are runs of letters, perhaps with a punctuation mark behind.
+    The tokenizer would cut these apart, lower-case the letters and leave the
+    rest to its model, so the model is asked at once.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to other tasks
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        stem = word.rstrip(_MARKS)
+        if len(stem) < len(word) and stem[-1:].isalnum():
+            return self[stem] + self[word[len(stem) :]]
+        if word.isalpha():  # of bytes, so only A to Z
+            numbers = [token.id for token in self.model.tokenize(word.lower().decode())]
+        else:
+            numbers = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(numbers)}I", *numbers)
         if len(word) <= _CACHED_BYTES:
             if len(self) >= _CACHED_WORDS:
                 self.clear()
@@ -58,11 +74,11 @@ def _word_ids(tokenizer: str) -> WordIds:
 
 
 def _check_cuts(tokenizer: str) -> None:
-    """Raise ValueError unless the tokenizer cuts at white space and drops it."""
-    text = "One  two\n3rd,\tÉtude's l'été 12 34 \r\n(five)"
+    """Raise ValueError unless the tokenizer treats words as ``WordIds`` does."""
+    text = "One  two, TWO\n3rd!?\tÉtude's l'été. isn't 12 34; \r\n(five). Extraordinarily..."
     whole = Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids
     if np.array(whole, "<u4").tobytes() != WordIds(tokenizer).of_text(text.encode()):
-        raise ValueError("texts can only be packed with a tokenizer that cuts at white space and drops it")
+        raise ValueError("texts can only be packed with a tokenizer that cuts words at white space and lower-cases them")
 
 
 def sequence_lengths(tokens: int, longest: int) -> np.ndarray:
@@ -112,7 +128,8 @@ def pack_texts(
 
     A text's tokens are those of the tokenizers library for ``tokenizer_file``,
     without special ones but for such strings in the text itself, and ``end_id``.
-    The tokenizer must cut at white space and drop it. NULL counts as the empty
+    The tokenizer must drop white space, lower-case words and cut them where
+    letters or digits end, as ``word_bpe_49k.json`` does; others are refused. NULL counts as the empty
     text, which still has its end. Repeated rows and ids are packed like others.
 
     One row per piece: the id, ``start`` (tokens of the text before the piece),
