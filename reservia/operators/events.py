@@ -13,13 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reservia.functions.dates import day_code, dmy_date
-from reservia.functions.text import capitalize, first_word
+from reservia.functions.text import capitalize
 from reservia.sources.event_graph import entry_fields, explode_graph
 
 # Text used by the events dimension where the source has no value.
 NO_INFO = "Sin información"
-# City given to events whose locality is missing.
-DEFAULT_CITY = "MADRID"
 
 DEFAULT_WINDOW_START = dt.datetime(2025, 3, 1)
 
@@ -143,8 +141,31 @@ def weekend_selection(flat: DataFrame, w0: Column) -> DataFrame:
     )
 
 
-def stage_event_columns(latest: DataFrame) -> list[Column]:
-    """Columns of the selected-events stage table, from raw latest entries ``e``."""
+def event_dates(events: DataFrame) -> DataFrame:
+    """The dates on which each event takes place: one row per event and date, as ``dia``.
+
+    Within the span from ``dtstart`` to ``dtend`` these are all dates or, where
+    the event has recurrence days, the ones on those weekdays in the first week
+    and every ``interval_weeks``-th after it. Excluded days drop out. Events
+    without a start or an end have none.
+    """
+    codes = F.transform(F.split("recurrence_days", ","), lambda code: F.upper(F.trim(code)))
+    excluded = F.transform(F.split(F.coalesce("excluded_days", F.lit("")), ";"), dmy_date)
+    known = events.withColumns({"_codes": codes, "_out": excluded, "_first": F.to_date("dtstart"), "_last": F.to_date("dtend")})
+
+    def takes_place(day: Column) -> Column:
+        weeks = F.datediff(F.date_trunc("week", day), F.date_trunc("week", "_first")) / 7
+        turn = weeks % F.greatest(F.coalesce("interval_weeks", F.lit(1)), F.lit(1)) == 0
+        recurs = F.col("_codes").isNull() | (F.array_contains("_codes", day_code(day)) & turn)
+        return recurs & ~F.coalesce(F.array_contains("_out", day), F.lit(False))
+
+    span = F.when(F.col("_first") <= F.col("_last"), F.sequence("_first", "_last"))
+    dated = known.withColumn("dia", F.explode(F.filter(span, takes_place)))
+    return dated.drop("_codes", "_out", "_first", "_last")
+
+
+def stage_event_columns(latest: DataFrame) -> list[Column | str]:
+    """Columns of the selected-events stage table, from raw latest entries ``e`` with their ``ciudad``."""
     org = F.col("e.organization")
     area = F.col("e.address.area")
     return [
@@ -157,7 +178,7 @@ def stage_event_columns(latest: DataFrame) -> list[Column]:
         F.col("dtstart").alias("fecha_inicio"),
         F.col("dtend").alias("fecha_fin"),
         F.when(org.isNull(), F.lit(NO_INFO)).otherwise(org.getField("organization-name")).alias("organizacion"),
-        first_word(area.getField("locality"), DEFAULT_CITY).alias("ciudad"),
+        "ciudad",
     ]
 
 

@@ -1,12 +1,9 @@
 """Column profiling, value frequencies, quartiles and outliers.
 
 Per-column statistics are computed in one aggregate pass over the table and
-then unpivoted to one row per column. Exact quantiles use Spark's
-``percentile``, which keeps a count per distinct value of a group and merges
-partial maps across tasks, so memory follows the number of distinct values
-(bounded for prices in cents) rather than the number of rows; the ``approx``
-variants use ``percentile_approx`` for groups whose distinct values are too
-many. Top values of a column are found with two grouped aggregates (largest
+then unpivoted to one row per column. Exact quantiles are read off at their
+positions in the sorted distinct values, each counted once; the ``approx``
+variants use ``percentile_approx``. Top values of a column are found with two grouped aggregates (largest
 count, then smallest value at that count) so no column's values are ever
 gathered into one task.
 """
@@ -21,6 +18,7 @@ from pyspark.sql import types as T
 
 from reservia.functions.money import pct_of_counts
 from reservia.functions.text import is_blank
+from reservia.operators.ranking import running_total
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -176,38 +174,36 @@ def _exact_mean_input(c: Column, dtype: T.DataType) -> Column:
     return c.cast("double")
 
 
-def describe_numeric(df: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
-    """Per integer or floating column: count, mean, sample std, min, quartiles, max (2 decimals)."""
+def describe_numeric(df: DataFrame) -> DataFrame:
+    """Per integer or floating column: count, mean, sample std, min, quartiles, max (2 decimals).
+
+    Each value of a column is counted once, and the quartiles are read off at
+    their positions in the sorted values. Those stay spread over the
+    partitions, so no task holds all distinct values of a column.
+    """
     fields = [f for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`").cast("double")
-        if approx_accuracy:
-            q = F.percentile_approx(c, [0.25, 0.5, 0.75], approx_accuracy).cast("array<double>")
-        else:
-            q = F.percentile(c, [0.25, 0.5, 0.75])
-        aggs.append(
+    stats, cells = [], []
+    for f in fields:
+        given = F.col(f"`{f.name}`")
+        c = given.cast("double")
+        stats.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
                 F.count(c).alias("count"),
-                F.round(F.avg(_exact_mean_input(F.col(f"`{f.name}`"), f.dataType)), 2).cast("double").alias("mean"),
+                F.round(F.avg(_exact_mean_input(given, f.dataType)), 2).cast("double").alias("mean"),
                 F.round(F.stddev_samp(c), 2).alias("std"),
                 F.round(F.min(c), 2).alias("min"),
-                q.alias("q"),
                 F.round(F.max(c), 2).alias("max"),
-            ).alias(f"_s{i}")
+            )
         )
-    one = df.agg(*aggs)
-    rows = one.select(F.explode(F.array(*[F.col(f"_s{i}") for i in range(len(fields))])).alias("r")).select("r.*")
-    return rows.select(
-        "column_name",
-        F.col("count").cast("bigint").alias("count"),
-        "mean",
-        "std",
-        "min",
-        F.round(F.col("q")[0], 2).alias("q25"),
-        F.round(F.col("q")[1], 2).alias("q50"),
-        F.round(F.col("q")[2], 2).alias("q75"),
+        cells.append(F.struct(F.lit(f.name).alias("column_name"), c.alias("value")))
+    one = df.agg(F.array(*stats).alias("stats"))
+    values = df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    frequencies = value_frequencies(values, ["column_name"], "value")
+    quartiles = _quartiles(running_total(frequencies, ["column_name"], ["value"], "frequency", "_upto"), ["column_name"])
+    return one.select(F.inline("stats")).join(quartiles, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min",
+        *[F.round(F.col("_q")[i], 2).alias(name) for i, name in enumerate(("q25", "q50", "q75"))],
         "max",
     )
 
@@ -234,11 +230,16 @@ def quartile_limits(frequencies: DataFrame, group: Sequence[str]) -> DataFrame:
     A running sum over the sorted values tells which of them stand at the
     quartiles' positions; a quartile between two values is interpolated.
     """
-    totals = frequencies.groupBy(*group).agg(F.sum("frequency").alias("n"))
     upto = F.sum("frequency").over(
         Window.partitionBy(*group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     )
-    placed = frequencies.withColumn("_upto", upto).join(totals, list(group))
+    return _fences(_quartiles(frequencies.withColumn("_upto", upto), group), group)
+
+
+def _quartiles(counted: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group: n and the three quartiles ``_q``, from values with ``frequency`` and running total ``_upto``."""
+    totals = counted.groupBy(*group).agg(F.sum("frequency").alias("n"))
+    placed = counted.join(totals, list(group))
 
     def at(position: Column) -> Column:
         here = (F.col("_upto") - F.col("frequency") <= position) & (position < F.col("_upto"))
@@ -254,7 +255,7 @@ def quartile_limits(frequencies: DataFrame, group: Sequence[str]) -> DataFrame:
         * ((F.col("n") - 1) * share - F.floor((F.col("n") - 1) * share))
         for i, share in enumerate((0.25, 0.5, 0.75))
     ]
-    return _fences(found.withColumn("_q", F.array(*between)), group)
+    return found.withColumn("_q", F.array(*between))
 
 
 def approx_quartile_limits(values: DataFrame, group: Sequence[str], value: str, accuracy: int) -> DataFrame:

@@ -60,3 +60,24 @@ def global_row_number(
         .withColumn(name, F.col("_offset") + F.col("_row") + F.lit(1))
         .drop("_mid", "_part", "_row", "_offset")
     )
+
+
+def running_total(
+    df: DataFrame, group: Sequence[str], order_by: Sequence[str], amount: str, name: str = "upto"
+) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over the rows of the group up to and including this one.
+
+    As with :func:`global_row_number`, rows are range-partitioned and summed in
+    each partition, and the sums of earlier partitions are added. So no task
+    holds a whole group. ``order_by`` must tell the rows of a group apart.
+    """
+    order = [*group, *order_by]
+    placed = materialize(
+        df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "running-total"
+    )
+    sums = placed.groupBy(*group, "_part").agg(F.sum(amount).alias("_sum"))
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*group, "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*group, "_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    summed = placed.withColumn(name, F.sum(amount).over(inside)).join(sums, [*group, "_part"])
+    return summed.withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before")

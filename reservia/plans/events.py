@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from reservia.operators import events as ev
 from reservia.plans import raw_feed
-from reservia.sinks import replace_table
+from reservia.plans.cities import CITIES_SQL, EVENT_CITY_SQL, dim_city, with_event_city
+from reservia.sinks import replace_table, write_table
 from reservia.sources.event_graph import entry_fields, read_event_graph as graph_rows
+from reservia.sources.event_json import json_event_rows, split_readable
 from reservia.sources.tables import read_table
 
 DOCUMENTS = "eventos_api"
@@ -78,14 +80,16 @@ def stay_window_start(spark: SparkSession, data_dir: str) -> Column:
     return stays.select(F.col("inicio_estancia").cast("timestamp_ntz")).scalar()
 
 
-def weekend_events_from(current: DataFrame, w0: Column) -> DataFrame:
-    selected = ev.weekend_selection(current, w0)
+def weekend_events_from(current: DataFrame, w0: Column, cities: DataFrame) -> DataFrame:
+    selected = with_event_city(ev.weekend_selection(current, w0), cities)
     return selected.select(*ev.stage_event_columns(selected))
 
 
 def select_weekend_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """City events of the bookings' stay window, not excluded on its days, one flat row each."""
-    return weekend_events_from(current_events(spark, data_dir), stay_window_start(spark, data_dir))
+    return weekend_events_from(
+        current_events(spark, data_dir), stay_window_start(spark, data_dir), dim_city(spark, data_dir)
+    )
 
 
 def run_select_weekend_events(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
@@ -94,6 +98,24 @@ def run_select_weekend_events(spark: SparkSession, data_dir: str, out_path: str)
     return spark.read.parquet(out_path)
 
 
+def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every date on which each event takes place, with the number of events that day in its city."""
+    located = with_event_city(flatten_events(spark, data_dir), dim_city(spark, data_dir))
+    dated = ev.event_dates(located).select("id", "dia", "title", "ciudad", F.lower("ciudad").alias("city"))
+    per_day = dated.groupBy("city", "dia").agg(F.count(F.lit(1)).alias("city_events"))
+    return dated.join(per_day, ["city", "dia"]).select("id", "dia", "title", "ciudad", "city_events")
+
+
+def run_load_event_json(documents: DataFrame, unreadable_path: str) -> DataFrame:
+    """Typed event rows of raw JSON answers (``doc_id``, ``descargado_en``, ``json``).
+
+    Answers that are no JSON are written to ``unreadable_path`` and stop nothing.
+    """
+    readable, unreadable = split_readable(documents)
+    write_table(unreadable, unreadable_path)
+    return json_event_rows(readable)
+
+
 # ---------------------------------------------------------------- reference SQL
 # Independent SQL statements of the same jobs, for DuckDB over the same tables.
 
@@ -168,7 +190,7 @@ select id, excluded_days, matched from m where len(matched) > 0
 def weekend_events_sql() -> str:
     """SQL body ending in a CTE ``sel`` of the selected weekend events."""
     codes = "[upper(substr(strftime(d0, '%a'), 1, 2)), upper(substr(strftime(d0 + 1, '%a'), 1, 2))]"
-    return _CURRENT + f"""
+    return _CURRENT + f""", {CITIES_SQL}
 , w as (select cast(d0 as timestamp) as w0, d0, {codes} as codes
         from (select max(case when regexp_full_match(inicio_estancia, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
                           then try_cast(inicio_estancia as date) end) as d0 from reservas_brutas)),
@@ -179,7 +201,7 @@ sel as (
          case when "time" = '' then 'Sin información' else "time" end as horario,
          dtstart as fecha_inicio, dtend as fecha_fin,
          case when e.organization is null then 'Sin información' else e.organization."organization-name" end as organizacion,
-         coalesce(nullif(regexp_extract(locality, '^\\s*(\\S+)', 1), ''), 'MADRID') as ciudad
+         {EVENT_CITY_SQL} as ciudad
   from cur, w
   where dtstart is not null and dtend is not null and dtstart <= w.w0 + interval 2 day and dtend >= w.w0
     and case when recurrence_days is not null
@@ -191,3 +213,13 @@ sel as (
 
 
 SELECT_WEEKEND_EVENTS_SQL = weekend_events_sql() + " select * from sel"
+
+EVENT_CALENDAR_SQL = _CURRENT + f""", {CITIES_SQL}
+, d as (select *, unnest(generate_series(cast(dtstart as date), cast(dtend as date), interval 1 day))::date as dia from cur),
+t as (select id, dia, title, {EVENT_CITY_SQL} as ciudad from d
+  where (recurrence_days is null or (
+      list_contains(list_transform(string_split(recurrence_days, ','), lambda x: upper(trim(x))), upper(substr(strftime(dia, '%a'), 1, 2)))
+      and date_diff('day', date_trunc('week', dtstart)::date, date_trunc('week', dia)::date) // 7 % greatest(coalesce(interval_weeks, 1), 1) = 0))
+    and not coalesce(list_contains(list_transform(string_split(excluded_days, ';'), lambda t: {_dmy_sql('t')}), dia), false))
+select *, count(*) over (partition by lower(ciudad), dia) as city_events from t
+"""

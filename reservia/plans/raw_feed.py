@@ -13,6 +13,8 @@ from reservia.functions.exact import round_ratio
 from reservia.functions.text import name_key as name_key_expr
 from reservia.operators import cleaning, entities, quality
 from reservia.operators.components import mail_components
+from reservia.operators.dependencies import minimal_dependencies
+from reservia.operators.history import row_versions
 from reservia.sinks import replace_table
 from reservia.sources.tables import read_table
 
@@ -244,6 +246,19 @@ def write_quarantine(spark: SparkSession, data_dir: str, valid_path: str, quaran
     replace_table(valid, valid_path)
 
 
+# ---------------------------------------------------------------- history and structure
+
+
+def booking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each booking, with the time it was valid and what changed."""
+    return row_versions(raw_bookings(spark, data_dir), "id_reserva", "fecha_carga")
+
+
+def find_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the raw feed determine which others, by up to three together."""
+    return minimal_dependencies(raw_bookings(spark, data_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 # Independent SQL statements of the same jobs, for DuckDB over the same tables.
 
@@ -374,3 +389,17 @@ with r as (select id_reserva, fecha_carga, list_sort(list_distinct(list_filter([
   from reservas_brutas)
 select id_reserva, fecha_carga, reasons from r where len(reasons) > 0
 """
+
+_VERSION_COLUMNS = [
+    "apellido", "ciudad", "competencia", "estrellas", "fecha_reserva", "final_estancia", "id_cliente", "id_hotel",
+    "inicio_estancia", "mail", "nombre", "nombre_hotel", "precio_noche",
+]
+
+BOOKING_HISTORY_SQL = f"""
+with d as (select * from reservas_brutas qualify row_number() over (partition by id_reserva, fecha_carga) = 1)
+select *, row_number() over w as version, lead(fecha_carga) over w as valid_to,
+  case when row_number() over w = 1 then [] else list_filter([{", ".join(
+      f"case when {c} is distinct from lag({c}) over w then '{c}' end" for c in _VERSION_COLUMNS
+  )}], lambda x: x is not null) end as changed
+from d window w as (partition by id_reserva order by fecha_carga)
+"""

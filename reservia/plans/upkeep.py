@@ -11,9 +11,15 @@ from reservia.functions.text import capitalize, name_key
 from reservia.operators import quality
 from reservia.operators.ranking import global_row_number
 from reservia.plans import clean, raw_feed
-from reservia.plans.warehouse import NON_BLOCKING_RULES, WAREHOUSE_TABLES, audit_tables, warehouse_tables
+from reservia.plans.warehouse import (
+    NON_BLOCKING_RULES,
+    PRIMARY_KEYS,
+    WAREHOUSE_TABLES,
+    audit_tables,
+    warehouse_tables,
+)
 from reservia.session import materialize
-from reservia.sinks import read_current, replace_table
+from reservia.table_set import commit, merge_rows, open_tables, stage, stage_buckets
 
 
 def hotel_keys(batch: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -93,11 +99,12 @@ def run_load_booking_batch(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Load the bookings of ``data_dir`` into the tables under ``warehouse_dir``; returns the rows added to each.
 
     New cities, hotels and clients are appended, and bookings replace those with
-    the same id. If an added row breaks a rule, no table changes. The tables
-    that others refer to are replaced first, so a run after a stop finds the
-    ids given before and completes the same load.
+    the same id. All tables change in one commit, at the end: a load that is
+    refused because an added row breaks a rule, or that stops on the way, leaves
+    them as they were. Loading the same bookings again changes nothing.
     """
-    tables = {t: read_current(spark, f"{warehouse_dir}/{t}") for t in WAREHOUSE_TABLES}
+    before = open_tables(spark, warehouse_dir)
+    tables = {t: before.read(t) for t in WAREHOUSE_TABLES}
     rows = materialize(_keyed_batch(spark, data_dir, tables), "keyed-batch")
     added = {"dw_ciudad": materialize(new_cities(rows, tables["dw_ciudad"]), "new-cities")}
     cities = tables["dw_ciudad"].unionByName(added["dw_ciudad"])
@@ -121,12 +128,14 @@ def run_load_booking_batch(spark: SparkSession, data_dir: str, warehouse_dir: st
     old_rules = ["pk_ciudad", "pk_hoteles", "pk_clientes", "valoracion_range", "fk_hoteles_ciudad"]
     quality.assert_rules_pass(audit_tables(facts), [*NON_BLOCKING_RULES, *old_rules])
 
-    counts = {t: df.count() for t, df in added.items()}
-    kept = tables["dw_reservas"].join(added["dw_reservas"].select("id_reserva"), "id_reserva", "left_anti")
-    after["dw_reservas"] = kept.unionByName(added["dw_reservas"])
-    for table, df in after.items():
-        if counts[table]:
-            replace_table(df, f"{warehouse_dir}/{table}")
+    merge = merge_rows(before, "dw_reservas", added["dw_reservas"], "id_reserva")
+    counts = {t: added[t].count() for t in after} | {"dw_reservas": merge.added}
+    changed = {t: stage(before, t, df) for t, df in after.items() if counts[t]}
+    buckets = {}
+    if merge.added or merge.updated:
+        changed["dw_reservas"], buckets["dw_reservas"] = merge.folders, merge.buckets
+    if changed:
+        commit(before, changed, buckets)
     return counts
 
 
@@ -166,15 +175,20 @@ def delete_city(spark: SparkSession, data_dir: str, city: str = "Valdoria") -> D
 
 
 def run_delete_city(spark: SparkSession, warehouse_dir: str, city: str) -> None:
-    """Remove ``city`` from the warehouse tables under ``warehouse_dir``.
-
-    Tables are replaced from the bookings up and the cities last, so a run
-    after a stop still finds what is left to delete.
-    """
-    for table in ["dw_reservas", "dw_hoteles", "dw_eventos", "dw_ciudad"]:
-        tables = {t: read_current(spark, f"{warehouse_dir}/{t}") for t in WAREHOUSE_TABLES}
-        rows = mark_city(tables, city)[table]
-        replace_table(rows.where(~F.col("deleted")).drop("deleted"), f"{warehouse_dir}/{table}")
+    """Remove ``city`` and all that depends on it from the warehouse under ``warehouse_dir``, in one commit."""
+    before = open_tables(spark, warehouse_dir)
+    marked = mark_city({t: before.read(t) for t in WAREHOUSE_TABLES}, city)
+    changed = {}
+    for table, rows in marked.items():
+        kept = rows.where(~F.col("deleted")).drop("deleted")
+        if rows.where("deleted").isEmpty():
+            continue
+        if table in before.buckets:
+            changed[table] = stage_buckets(before, table, kept, PRIMARY_KEYS[table], before.buckets[table])
+        else:
+            changed[table] = stage(before, table, kept)
+    if changed:
+        commit(before, changed, {t: n for t, n in before.buckets.items() if t in changed})
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -9,7 +9,6 @@ to the facts and are broadcast by Spark's size-checked planning.
 from __future__ import annotations
 
 import logging
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +20,12 @@ from reservia.operators.events import event_dimension_columns
 from reservia.operators.lookup import orphans, resolve_fk
 from reservia.operators.quality import ForeignKey
 from reservia.operators.ranking import global_row_number
-from reservia.plans import clean, events, raw_feed
+from reservia.plans import clean, events
+from reservia.plans.cities import CITIES_SQL, dim_city
 from reservia.session import materialize, scratch_dir
-from reservia.sinks import publish, read_current, replace_table, write_table
+from reservia.sinks import replace_table
 from reservia.sources.tables import read_table
+from reservia.table_set import TableSet, commit, merge_rows, open_tables, stage, stage_buckets
 
 log = logging.getLogger(__name__)
 
@@ -52,23 +53,6 @@ NON_BLOCKING_RULES = ["unique_mail", "mail_at"]
 # ---------------------------------------------------------------- dimensions
 
 
-def cities_from(raw: DataFrame, pages: DataFrame) -> DataFrame:
-    """City dimension from own booking cities and listing cities (case-insensitive, capitalised)."""
-    names = (
-        raw_feed.own_rows(raw).select(F.trim("ciudad").alias("c"))
-        .unionByName(pages.select(F.trim("ciudad").alias("c")))
-        .where(F.col("c").isNotNull() & (F.col("c") != F.lit("")))
-        .select(capitalize(F.col("c")).alias("nombre_ciudad"))
-        .distinct()
-    )
-    ranked = global_row_number(names, ["nombre_ciudad"], "id_ciudad")
-    return ranked.select(F.col("id_ciudad").cast("int").alias("id_ciudad"), "nombre_ciudad")
-
-
-def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cities_from(raw_feed.raw_bookings(spark, data_dir), clean.listing_pages(spark, data_dir))
-
-
 def hotels_from(cleaned: DataFrame, cities: DataFrame) -> DataFrame:
     """Hotel dimension: one row per (nombre_hotel, competencia) of the cleaned bookings."""
     rows = cleaned.where(F.col("nombre_hotel").isNotNull() & (F.col("nombre_hotel") != F.lit("")))
@@ -215,22 +199,23 @@ def write_dimension(spark: SparkSession, data_dir: str, table: str, out_path: st
     return spark.read.parquet(out_path)
 
 
-def load_warehouse_into(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def load_warehouse_into(spark: SparkSession, data_dir: str, out_dir: str, buckets: int = 64) -> DataFrame:
     """Clean, model and write the five warehouse tables under ``out_dir``; returns row counts.
 
-    Everything is first written to a staging folder beside ``out_dir``, where
-    stage tables (cleaned bookings, listings, selected events) are re-read, so
-    each feeds its dimensions without recomputation. Fact rows without a hotel
-    or client key go to ``reservas_sin_clave`` instead of ``dw_reservas``. The
-    staged tables are audited: if a blocking rule is broken, the load fails and
-    the tables of an earlier load stay as they are. Else they replace those.
+    ``out_dir`` is a table set (``reservia.table_set``): all tables are staged,
+    then one commit replaces those of an earlier load. Stage tables (cleaned
+    bookings, listings, selected events) are re-read, so each feeds its
+    dimensions without recomputation. Bookings are kept in ``buckets`` by id for
+    later merges. Fact rows without a hotel or client key go to
+    ``reservas_sin_clave`` instead of ``dw_reservas``. The staged tables are
+    audited: if a blocking rule is broken, the load fails and nothing changes.
     """
-    out = out_dir.rstrip("/")
-    staged = f"{out}.staged-{uuid.uuid4().hex}"
+    before = open_tables(spark, out_dir)
+    staged: dict[str, dict[str, str]] = {}
 
     def write(df: DataFrame, name: str) -> DataFrame:
-        write_table(df, f"{staged}/{name}")
-        return spark.read.parquet(f"{staged}/{name}")
+        staged[name] = stage(before, name, df)
+        return TableSet(spark, before.root, folders=staged).read(name)
 
     cleaned = write(clean.clean_bookings(spark, data_dir), "stage_reservas")
     write(clean.extract_competitor_listings(spark, data_dir), "stage_competencia")
@@ -241,24 +226,21 @@ def load_warehouse_into(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     write(clients_from(cleaned), "dw_clientes")
     facts = facts_from(cleaned, hotels)
     keyed = F.col("id_hotel").isNotNull() & F.col("id_cliente").isNotNull()
-    write(facts.where(keyed), "dw_reservas")
+    staged["dw_reservas"] = stage_buckets(before, "dw_reservas", facts.where(keyed), "id_reserva", buckets)
     write(facts.where(~keyed), "reservas_sin_clave")
 
-    audit_staged(spark, staged)
-    written = [*WAREHOUSE_TABLES, "reservas_sin_clave", "stage_reservas", "stage_competencia", "stage_eventos"]
-    for name in written:
-        publish(spark, f"{staged}/{name}", f"{out}/{name}")
-
+    audit_staged(TableSet(spark, before.root, folders=staged))
+    loaded = commit(before, staged, {"dw_reservas": buckets})
     counts = [
-        spark.read.parquet(f"{out}/{t}").select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows"))
+        loaded.read(t).select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows"))
         for t in WAREHOUSE_TABLES + ["reservas_sin_clave"]
     ]
     return reduce(DataFrame.unionByName, counts)
 
 
-def audit_staged(spark: SparkSession, folder: str) -> None:
-    """Raise if the warehouse tables in ``folder`` break a blocking rule; log broken mail rules."""
-    tables = {t: spark.read.parquet(f"{folder}/{t}") for t in WAREHOUSE_TABLES}
+def audit_staged(staged: TableSet) -> None:
+    """Raise if the warehouse tables of ``staged`` break a blocking rule; log broken mail rules."""
+    tables = {t: staged.read(t) for t in WAREHOUSE_TABLES}
     problems = client_mail_problems(tables["dw_clientes"]).count()
     if problems:
         log.warning("%d client rows break the mail rules", problems)
@@ -355,30 +337,23 @@ def merge_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_bookings(target, fact_bookings(spark, data_dir).select(*target.columns))
 
 
-def run_merge_into(spark: SparkSession, target_path: str, source: DataFrame) -> DataFrame:
-    """Merge ``source`` into the Parquet table at ``target_path`` and swap the result in.
+def run_merge_into(spark: SparkSession, warehouse_dir: str, source: DataFrame) -> DataFrame:
+    """Merge ``source``, one row per booking, into the booking table of a warehouse; returns the table.
 
-    The merged table is fully written before it replaces the target, so a stop
-    leaves either the old or the new table, never a partial one; running the
-    merge again with the same source gives the same table.
+    Only the buckets in which a booking changes are rewritten. A stop leaves
+    the old table, and merging the same rows again changes nothing.
     """
-    target = read_current(spark, target_path)
-    merged = merge_bookings(target, source.select(*target.columns))
-    replace_table(merged, target_path)
-    return spark.read.parquet(target_path)
+    tables = open_tables(spark, warehouse_dir)
+    merge = merge_rows(tables, "dw_reservas", source, "id_reserva")
+    log.info("%d bookings added, %d updated", merge.added, merge.updated)
+    if merge.added or merge.updated:
+        tables = commit(tables, {"dw_reservas": merge.folders}, {"dw_reservas": merge.buckets})
+    return tables.read("dw_reservas")
 
 
 # ---------------------------------------------------------------- reference SQL
 # Independent SQL statements of the dimension and fact jobs, for DuckDB.
 
-_CITIES = """
-, city_names as (select trim(ciudad) as c from reservas_brutas where competencia = false
-                 union all select trim(ciudad) from paginas_competencia),
-cities as (select cast(row_number() over (order by nombre_ciudad) as int) as id_ciudad, nombre_ciudad
-           from (select distinct upper(substr(c, 1, 1)) || lower(substr(c, 2)) as nombre_ciudad
-                 from city_names where c is not null and c <> ''))
-"""
-
 _HOTELS = """
 , hotel_rows as (
   select nombre_hotel, competencia, max(valoracion) as valoracion,
@@ -390,9 +365,9 @@ hotels as (
   from hotel_rows h left join cities ci on ci.nombre_ciudad = h.c)
 """
 
-DIM_CITY_SQL = "with x as (select 1)" + _CITIES + " select id_ciudad, nombre_ciudad from cities"
+DIM_CITY_SQL = "with x as (select 1), " + CITIES_SQL + " select id_ciudad, nombre_ciudad from cities"
 
-DIM_HOTELS_SQL = clean.CLEAN_SQL_BODY + _CITIES + _HOTELS + " select * from hotels"
+DIM_HOTELS_SQL = clean.CLEAN_SQL_BODY + ", " + CITIES_SQL + _HOTELS + " select * from hotels"
 
 DIM_CLIENTS_SQL = clean.CLEAN_SQL_BODY + """
 select id_cliente_unico as id_cliente, nombre, apellido, mail from clean where id_cliente_unico is not null
@@ -408,13 +383,13 @@ union all
 select 'mail_at' as problem, id_cliente, mail from clients where mail is not null and not contains(mail, '@')
 """
 
-FACT_BOOKINGS_SQL = clean.CLEAN_SQL_BODY + _CITIES + _HOTELS + """
+FACT_BOOKINGS_SQL = clean.CLEAN_SQL_BODY + ", " + CITIES_SQL + _HOTELS + """
 select c.id_reserva, c.fecha_reserva, c.inicio_estancia, c.final_estancia, cast(c.precio_noche as double) as precio_noche,
        c.id_cliente_unico as id_cliente, h.id_hotel
 from clean c left join hotels h on h.nombre_hotel = c.nombre_hotel and h.competencia = c.competencia
 """
 
-DIM_EVENTS_SQL = events.weekend_events_sql() + _CITIES + """
+DIM_EVENTS_SQL = events.weekend_events_sql() + """
 select cast(row_number() over (order by cast(s.id_evento as varchar)) as int) as id_evento,
        cast(s.id_evento as varchar) as source_id,
        upper(substr(s.nombre_evento, 1, 1)) || lower(substr(s.nombre_evento, 2)) as nombre_evento,

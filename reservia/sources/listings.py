@@ -61,18 +61,23 @@ def decode_entities(text: Column) -> Column:
 
 
 def _non_blank_lines(text: Column) -> Column:
-    return F.filter(F.split(text, r"\r?\n"), lambda line: ~line.rlike(r"^\s*$"))
+    return F.filter(F.split(text, r"\r?\n"), lambda line: ~line.rlike(r"(?U)^\s*$"))
+
+
+def _trimmed(text: Column) -> Column:
+    """``text`` without white space of any kind around it."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def first_non_blank_line(text: Column) -> Column:
     """First line that is not blank, trimmed; NULL if every line is blank."""
-    return F.trim(F.get(_non_blank_lines(text), 0))
+    return _trimmed(F.get(_non_blank_lines(text), 0))
 
 
 def last_non_blank_line(text: Column) -> Column:
     """Last line that is not blank, trimmed; NULL if every line is blank."""
     lines = _non_blank_lines(text)
-    return F.trim(F.get(lines, F.size(lines) - 1))
+    return _trimmed(F.get(lines, F.size(lines) - 1))
 
 
 def extract_listings(pages: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def extract_listings(pages: DataFrame) -> DataFrame:
         F.posexplode(F.regexp_extract_all("html", F.lit(CARD_PATTERN), 1)).alias("pos0", "card"),
     )
     name_html = F.regexp_extract("card", NAME_PATTERN, 1)
-    score_text = F.trim(element_text(F.regexp_extract("card", SCORE_PATTERN, 1)))
+    score_text = _trimmed(element_text(F.regexp_extract("card", SCORE_PATTERN, 1)))
     price_html = F.regexp_extract("card", PRICE_PATTERN, 1)
     return cards.select(
         "page_id",

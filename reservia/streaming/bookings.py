@@ -4,7 +4,7 @@
   (largest ``fecha_carga``) as rows arrive in any order.
 * :func:`run_hotel_day_counts` keeps own-hotel booking counts per hotel and
   booking date, counting each booking id once and including late rows that
-  land up to ``max_lateness_days`` after their booking date.
+  land up to ``max_lateness_days`` after their booking date, in any order.
 
 Both read new Parquet files of the feed from a folder, keep their progress in
 a checkpoint folder (so a restarted query resumes without losing or repeating
@@ -77,43 +77,35 @@ def stream_latest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- hotel-day counts
 
 
-def hotel_day_count_stream(stream: DataFrame, max_lateness_days: int = 45) -> DataFrame:
-    """Own-hotel bookings counted once per (hotel, booking date) as a stateful streaming aggregate.
+def counted_bookings(rows: DataFrame, max_lateness_days: int = 45) -> DataFrame:
+    """Distinct (hotel, booking date, booking id) of own-hotel rows that landed in time.
 
-    Event time is the landing time ``fecha_carga`` with a watermark of
-    ``max_lateness_days``: a row only counts when it lands at most that long
-    after its booking date, so copies and corrections of a counted booking
-    always arrive while its de-duplication state is still held.
+    A row counts when it landed at most ``max_lateness_days`` after its booking
+    date, whatever else has arrived before it.
     """
-    own = stream.where(
-        (F.col("competencia") == F.lit(False))
-        & F.col("nombre_hotel").isNotNull()
-        & (F.col("nombre_hotel") != F.lit(""))
-    ).withColumn("fecha_reserva", strict_date("fecha_reserva"))
-    counted = own.where(
-        F.col("fecha_reserva").isNotNull()
-        & (F.col("fecha_carga") <= F.col("fecha_reserva").cast("timestamp_ntz") + F.expr(f"INTERVAL {max_lateness_days} DAYS"))
-    )
-    deduped = (
-        counted.select("nombre_hotel", "fecha_reserva", "id_reserva", F.col("fecha_carga").cast("timestamp").alias("_t"))
-        .withWatermark("_t", f"{max_lateness_days} days")
-        .dropDuplicatesWithinWatermark(["nombre_hotel", "fecha_reserva", "id_reserva"])
-    )
-    return deduped.groupBy("nombre_hotel", "fecha_reserva").agg(F.count(F.lit(1)).alias("bookings"))
+    day = strict_date("fecha_reserva")
+    in_time = F.col("fecha_carga") <= day.cast("timestamp_ntz") + F.expr(f"INTERVAL {max_lateness_days} DAYS")
+    own = rows.where(~F.col("competencia") & (F.col("nombre_hotel") != "") & in_time)
+    return own.select("nombre_hotel", day.alias("fecha_reserva"), "id_reserva").distinct()
 
 
 def run_hotel_day_counts(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str, once: bool = True, max_files: int | None = None,
     file_glob: str = "reservas_brutas*.parquet", max_lateness_days: int = 45,
 ) -> StreamingQuery:
-    """Start the hotel-day count stream; each batch upserts the counts it changed."""
-    counts = hotel_day_count_stream(booking_stream(spark, source_dir, file_glob, max_files), max_lateness_days)
-    return _start(counts, target, checkpoint, "update", once)
+    """Start the hotel-day count stream; each batch logs the bookings that it counts.
+
+    No state is kept between batches, so no row comes too late for it, and the
+    counts don't depend on the order of the rows or on how batches cut them.
+    """
+    stream = booking_stream(spark, source_dir, file_glob, max_files)
+    return _start(stream, target, checkpoint, "append", once, transform=lambda b: counted_bookings(b, max_lateness_days))
 
 
 def hotel_day_counts_table(spark: SparkSession, target: str) -> DataFrame:
-    """Current counts: for each (hotel, date) the count of its latest update."""
-    return current_rows(spark, target, ["nombre_hotel", "fecha_reserva"], None, ["nombre_hotel", "fecha_reserva", "bookings"])
+    """Current counts: for each hotel and date the distinct bookings logged so far."""
+    logged = spark.read.parquet(target).select("nombre_hotel", "fecha_reserva", "id_reserva").distinct()
+    return logged.groupBy("nombre_hotel", "fecha_reserva").agg(F.count(F.lit(1)).alias("bookings"))
 
 
 def stream_hotel_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:

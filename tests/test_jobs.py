@@ -14,6 +14,7 @@ from reservia.plans import warehouse as W
 from reservia.session import table_path
 from reservia.sources.event_graph import read_event_graph
 from reservia.sources.tables import MissingColumnsError
+from reservia.table_set import open_tables
 from tests.conftest import data_dir
 
 
@@ -54,7 +55,7 @@ def test_event_reader_requires_graph(spark):
 def test_load_warehouse_writes_linked_tables(spark, scratch_path):
     counts = {r.table_name: r.rows for r in W.load_warehouse_into(spark, data_dir("sf0.001"), scratch_path).collect()}
     assert set(counts) == set(W.WAREHOUSE_TABLES) | {"reservas_sin_clave"}
-    tables = {t: spark.read.parquet(f"{scratch_path}/{t}") for t in W.WAREHOUSE_TABLES}
+    tables = {t: open_tables(spark, scratch_path).read(t) for t in W.WAREHOUSE_TABLES}
     audit = {r.rule: r.violations for r in W.audit_tables(tables).collect()}
     blocking = {k: v for k, v in audit.items() if k not in W.NON_BLOCKING_RULES}
     assert all(v == 0 for v in blocking.values()), blocking
@@ -92,11 +93,10 @@ def test_dedup_warehouse_bookings_sets_conflicts_aside(spark, scratch_path):
 
 def test_merge_twice_gives_same_table(spark, scratch_path):
     d = data_dir("sf0.001")
-    target = f"{scratch_path}/dw_reservas"
-    spark.read.parquet(table_path(d, "dw_reservas")).write.parquet(target)
+    spark.read.parquet(table_path(d, "dw_reservas")).write.parquet(f"{scratch_path}/dw_reservas")
     source = W.fact_bookings(spark, d)
-    once = _rows(W.run_merge_into(spark, target, source))
-    twice = _rows(W.run_merge_into(spark, target, source))
+    once = _rows(W.run_merge_into(spark, scratch_path, source))
+    twice = _rows(W.run_merge_into(spark, scratch_path, source))
     assert once == twice
     assert len(once) == len(_rows(W.merge_new_bookings(spark, d)))
 
@@ -164,7 +164,7 @@ def test_second_load_replaces_the_first_and_a_refused_one_does_not(spark, scratc
     d = data_dir("sf0.001")
     first = _rows(W.load_warehouse_into(spark, d, f"{scratch_path}/dw"))
     assert _rows(W.load_warehouse_into(spark, d, f"{scratch_path}/dw")) == first
-    before = _rows(spark.read.parquet(f"{scratch_path}/dw/dw_hoteles"))
+    before = _rows(open_tables(spark, f"{scratch_path}/dw").read("dw_hoteles"))
 
     def refuse(*_):
         raise ValueError("rule broken")
@@ -172,7 +172,7 @@ def test_second_load_replaces_the_first_and_a_refused_one_does_not(spark, scratc
     monkeypatch.setattr(W, "audit_staged", refuse)
     with pytest.raises(ValueError):
         W.load_warehouse_into(spark, data_dir("sf0.01"), f"{scratch_path}/dw")
-    assert _rows(spark.read.parquet(f"{scratch_path}/dw/dw_hoteles")) == before
+    assert _rows(open_tables(spark, f"{scratch_path}/dw").read("dw_hoteles")) == before
 
 
 def test_quarantine_and_dimension_writes_replace_earlier_ones(spark, scratch_path):

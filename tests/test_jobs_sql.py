@@ -5,11 +5,14 @@ import os
 import pytest
 
 from reservia.plans import clean as C
+from reservia.plans import clients as K
 from reservia.plans import events as E
+from reservia.plans import market as M
 from reservia.plans import profiles as P
 from reservia.plans import raw_feed as R
 from reservia.plans import upkeep as U
 from reservia.plans import warehouse as W
+from reservia.table_set import open_tables
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, data_root
 
@@ -54,6 +57,10 @@ CASES = {
     "key_violations": (W.key_violations, W.KEY_VIOLATIONS_SQL),
     "fk_orphans": (W.fk_orphans, W.FK_ORPHANS_SQL),
     "dedup_warehouse_bookings": (W.dedup_warehouse_bookings, W.DEDUP_WAREHOUSE_BOOKINGS_SQL),
+    "event_calendar": (E.event_calendar, E.EVENT_CALENDAR_SQL),
+    "booking_history": (R.booking_history, R.BOOKING_HISTORY_SQL),
+    "client_keys": (K.client_keys, K.CLIENT_KEYS_SQL),
+    "booked_vs_listed_price": (M.booked_vs_listed_price, M.BOOKED_VS_LISTED_PRICE_SQL),
     "merge_new_bookings": (W.merge_new_bookings, W.MERGE_NEW_BOOKINGS_SQL),
 }
 
@@ -85,4 +92,4 @@ def test_loaded_warehouse_tables_match_sql(spark, scratch_path):
         "reservas_sin_clave": f"select * from ({W.FACT_BOOKINGS_SQL}) where id_hotel is null or id_cliente is null",
     }
     for table, sql in expected.items():
-        assert_same_rows(spark.read.parquet(f"{scratch_path}/{table}"), d, sql)
+        assert_same_rows(open_tables(spark, scratch_path).read(table), d, sql)

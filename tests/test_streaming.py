@@ -78,6 +78,18 @@ def test_hotel_day_counts_stream_counts_each_booking_once(spark, feed_dir, tmp_p
     assert _rows(got) == _rows(_brute_force_counts(spark, data_dir("sf0.001")))
 
 
+@pytest.mark.parametrize(("parts", "order"), [(5, "reverse"), (5, "random"), (1, "reverse")])
+def test_hotel_day_counts_do_not_depend_on_the_order_of_rows(spark, tmp_path, parts, order):
+    d = str(tmp_path / "feed")
+    os.makedirs(d)
+    # Booking ids are random, so they shuffle the landing times.
+    by = "fecha_carga" if order == "reverse" else "id_reserva"
+    _split_by(table_path(data_dir("sf0.001"), "reservas_brutas"), d, "reservas_brutas", by, parts, reverse=True)
+    target = str(tmp_path / "t")
+    SB.run_hotel_day_counts(spark, d, target, str(tmp_path / "ck"), max_files=1).awaitTermination()
+    assert _rows(SB.hotel_day_counts_table(spark, target)) == _rows(_brute_force_counts(spark, data_dir("sf0.001")))
+
+
 def test_latest_events_stream_matches_flattened_events(spark, tmp_path):
     d = str(tmp_path / "docs")
     os.makedirs(d)

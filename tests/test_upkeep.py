@@ -2,34 +2,71 @@
 
 from decimal import Decimal
 
+import pytest
+
+from reservia import table_set
 from reservia.plans import market, profiles, upkeep
 from reservia.plans.warehouse import WAREHOUSE_TABLES
 from reservia.sources.tables import read_table
+from reservia.table_set import open_tables
 from tests.conftest import data_dir
 
 
 def _rows(spark, folder):
-    return {t: sorted(map(str, spark.read.parquet(f"{folder}/{t}").collect())) for t in WAREHOUSE_TABLES}
+    tables = open_tables(spark, folder)
+    return {t: sorted(map(str, tables.read(t).collect())) for t in WAREHOUSE_TABLES}
 
 
-def test_batch_and_city_change_written_tables_once(spark, scratch_path):
-    d = data_dir("sf0.001")
+def _written_warehouse(spark, folder):
+    """Plain copies of the warehouse tables in ``folder``; returns the data folder of a new batch."""
     for table in WAREHOUSE_TABLES:
-        read_table(spark, d, table).write.parquet(f"{scratch_path}/{table}")
+        read_table(spark, data_dir("sf0.001"), table).write.parquet(f"{folder}/{table}")
+    return data_dir("sf0.001")
+
+
+def test_batch_and_city_change_written_tables_once(spark, scratch_path):
+    d = _written_warehouse(spark, scratch_path)
     before = _rows(spark, scratch_path)
     added = upkeep.run_load_booking_batch(spark, d, scratch_path)
     loaded = _rows(spark, scratch_path)
     for table in ("dw_ciudad", "dw_hoteles", "dw_clientes"):
         assert len(loaded[table]) == len(before[table]) + added[table] and set(before[table]) <= set(loaded[table])
     again = upkeep.run_load_booking_batch(spark, d, scratch_path)
-    assert {t for t, n in again.items() if n} == {"dw_reservas"} and _rows(spark, scratch_path) == loaded
+    assert not any(again.values()) and _rows(spark, scratch_path) == loaded
+    assert added["dw_reservas"] > 0 and open_tables(spark, scratch_path).version == 1
 
     upkeep.run_delete_city(spark, scratch_path, " VALDORIA")
-    left = {t: spark.read.parquet(f"{scratch_path}/{t}") for t in WAREHOUSE_TABLES}
+    left = {t: open_tables(spark, scratch_path).read(t) for t in WAREHOUSE_TABLES}
     assert not any(rows.where("deleted").count() for rows in upkeep.mark_city(left, "valdoria").values())
     assert 0 < left["dw_ciudad"].count() < len(loaded["dw_ciudad"])
 
 
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step", range(7))
+def test_a_load_stopped_at_any_write_leaves_all_tables(spark, scratch_path, monkeypatch, step):
+    d = _written_warehouse(spark, scratch_path)
+    before = _rows(spark, scratch_path)
+    steps = iter(range(100))
+
+    def stopping(work):
+        def run(*args, **kwargs):
+            if next(steps) == step:
+                raise Stopped
+            return work(*args, **kwargs)
+
+        return run
+
+    # A load merges the bookings, stages the three other tables and commits.
+    for module, name in ((upkeep, "merge_rows"), (table_set, "_write_buckets"), (upkeep, "stage"), (upkeep, "commit")):
+        monkeypatch.setattr(module, name, stopping(getattr(module, name)))
+    with pytest.raises(Stopped):
+        upkeep.run_load_booking_batch(spark, d, scratch_path)
+    assert _rows(spark, scratch_path) == before
+
+
 def test_lead_time_curve(spark):
     days = [("01", "05"), ("01", "05"), ("05", "05"), ("04", "05"), ("06", "05"), (None, "05")]
     rows = [(1, "h", False, f and f"2025-01-{f}", f"2025-01-{t}") for f, t in days]
