@@ -1,27 +1,24 @@
 """Score texts with a three-word language model kept in a compact trie on disk.
 
 The first level of the trie holds every word of the training texts by hash,
-with its count and the share of probability that its rare successors leave
-over. The second level holds the successors of each word in one sorted stretch,
-with quantised smoothed probabilities. Both levels are Elias-Fano coded: a
-sequence that only grows, be it of hashes or of pointers from words to their
-stretches, is stored as one bit per step, plus a few low bits per entry. A word
-pair is looked up by finding the first word, following its pointers and
-searching the second word among its successors alone. Runs of three words are
-kept the same way: their first two words together have an entry like a word's,
-with the third among its successors.
-
-The trie is cut into shards by the hash of the entry. Tasks build them side by
-side and write them to the shared folder; scoring tasks map them into memory,
-so the workers of a machine share the pages and the model may exceed memory.
+with its count. The second holds the successors of each word in one sorted
+stretch, and the third those of each pair of words, both with quantised smoothed
+probabilities. A run of words is looked up by finding its first word, following
+the pointers to its successors, searching the second word among these alone, and
+so on. What the successors of a word or pair leave over, the share of the runs
+not seen, is kept beside it.
+
+All levels are Elias-Fano coded: a sequence that only grows, be it of hashes or
+of pointers to successors, is stored as one bit per step, plus a few low bits
+per entry. The trie is cut into shards by the hash of the first word. Tasks
+build them side by side and write them to the shared folder; scoring tasks map
+them into memory one after the other, so the model may exceed it.
 """
 
 from __future__ import annotations
 
 import json
 import mmap
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,12 +32,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reservia.llm.text import join_hashes, scramble, utf8, word_hashes
+from reservia.llm.text import scramble, utf8, word_hashes
 from reservia.session import scratch_dir
 
 #: Before the first word and after the last; a word never holds a space.
 _BEGIN, _END = scramble(word_hashes([b" begin", b" end"]))
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 3 << 20  #: of text, handled together in one task
+_HELD_BYTES = 256 << 20  #: of shards that a worker keeps from a store without files to map
 _STEP = 0.03  #: probabilities are kept in steps of so many powers of ten
 
 
@@ -91,46 +89,120 @@ class Steps:
 def _search(values: np.ndarray, wanted: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Where each value stands between its bounds, within which ``values`` grow; -1 if nowhere."""
     low, high = start.copy(), stop.copy()
-    while (open_ := low < high).any():
-        middle = (low + high) // 2
-        right = open_ & (values[np.minimum(middle, len(values) - 1)] < wanted)
-        low, high = np.where(right, middle + 1, low), np.where(open_ & ~right, middle, high)
-    found = (low < stop) & (values[np.minimum(low, max(len(values) - 1, 0))] == wanted) if len(values) else low < 0
-    return np.where(found, low, -1)
+    left = np.flatnonzero(low < high)
+    while len(left):
+        middle = (low[left] + high[left]) // 2
+        right = values[middle] < wanted[left]
+        low[left[right]] = middle[right] + 1
+        high[left[~right]] = middle[~right]
+        left = left[low[left] < high[left]]
+    inside = np.flatnonzero(low < stop)
+    found = np.full(len(low), -1)
+    hit = inside[values[low[inside]] == wanted[inside]]
+    found[hit] = low[hit]
+    return found
+
+
+def _firsts(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination begins in sorted keys."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(new)
+
+
+def _sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, firsts) if len(firsts) else values[:0]
+
+
+class Runs:
+    """Runs of three words that begin in one or more texts, as hashes.
+
+    Every word but the end begins one. ``second`` and ``third`` are 32 bits of
+    what follows; ``third`` is 0 behind the end.
+    """
+
+    def __init__(self, texts: list[bytes]):
+        words = [word_hashes(text.lower().split()) for text in texts]
+        self.sizes = np.array([len(w) for w in words], "i8") + 1  # tokens of each text: its words and the end
+        self.tokens = np.zeros(int(self.sizes.sum()) + len(texts), "u8")
+        begins = np.cumsum(self.sizes + 1) - self.sizes - 1
+        ends = begins + self.sizes
+        inner = np.ones(len(self.tokens), bool)
+        inner[begins] = inner[ends] = False
+        self.tokens[inner] = scramble(np.concatenate(words)) if words else 0
+        self.tokens[begins], self.tokens[ends] = _BEGIN, _END
+        self.at = np.delete(np.arange(len(self.tokens)), ends)  # where each run begins
+        short = np.maximum(self.tokens >> np.uint64(32), np.uint64(1)).astype("u4")
+        self.first, self.second = self.tokens[self.at], short[self.at + 1]
+        self.third = short[np.minimum(self.at + 2, len(short) - 1)]
+        self.third[self.tokens[self.at + 1] == _END] = 0
+
+
+def _tail(second: np.ndarray, third: np.ndarray) -> np.ndarray:
+    return (second.astype("u8") << np.uint64(32)) | third
+
+
+def _home(words: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each word; it grows with the hash."""
+    return (((words >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).astype("i8")
+
+
+def _place(words: np.ndarray, shards: int) -> np.ndarray:
+    """Each word's place in its shard, spread over all 64 bits; it grows with the hash, too."""
+    return (((words >> np.uint64(32)) * np.uint64(shards)) << np.uint64(32)) | (words & np.uint64(0xFFFFFFFF))
 
 
 class Shard:
-    """One part of the trie: some words and all their successors."""
+    """One part of the trie: some words and all runs that begin with them."""
 
     def __init__(self, data: memoryview):
         size = int.from_bytes(data[:8], "little")
         for name, kind, at, n in json.loads(bytes(data[8 : 8 + size])):
             setattr(self, name, np.frombuffer(data, kind, n, at))
         self.groups = Steps(self.group_bits, self.group_zeros)
-        self.pointers = Steps(self.pointer_bits, self.pointer_zeros)
+        self.pairs = Steps(self.pair_bits, self.pair_zeros)
+        self.runs = Steps(self.run_bits, self.run_zeros)
         self.width = int(self.high_bits[0])
 
     @staticmethod
     def build(
-        words: np.ndarray, counts: np.ndarray, heads: np.ndarray, nexts: np.ndarray,
-        pairs: np.ndarray, least: int, discount: float,
-    ) -> bytes:
-        """``words`` grow; ``heads`` index into them, and with ``nexts`` they grow, too."""
-        total = np.bincount(heads, pairs, len(words))
-        kept = pairs >= least
-        heads, nexts = heads[kept], nexts[kept]
-        share = (pairs[kept] - discount) / total[heads]
-        left = 1 - np.bincount(heads, share, len(words))
+        first: np.ndarray, tail: np.ndarray, counts: np.ndarray, least: int, discount: float, shards: int
+    ) -> tuple[bytes, int, int]:
+        """The shard for different runs in order, with its number of tokens and of words."""
+
+        def shares(counts: np.ndarray, group: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Which successors are kept, their shares of the group, and what those leave over."""
+            kept = counts >= least
+            share = (counts - discount) / np.bincount(group, counts, groups)[group]
+            return kept, share[kept], 1 - np.bincount(group[kept], share[kept], groups)
+
+        second, third = tail >> np.uint64(32), tail & np.uint64(0xFFFFFFFF)
+        pair_at = _firsts(first, second)
+        word_at = _firsts(first)
+        words = _place(first[word_at], shards)
+        pair = np.repeat(np.arange(len(pair_at)), np.diff(np.append(pair_at, len(first))))
+        word = np.searchsorted(word_at, pair_at, "right") - 1
+        pair_counts = _sums(counts, pair_at)
+        word_counts = np.bincount(word, pair_counts, len(word_at)).astype("i8")
+        goes_on = third > 0
+        pair_of_run = pair[goes_on]
+        kept_runs, run_share, pair_left = shares(counts[goes_on], pair_of_run, len(pair_at))
+        kept_pairs, pair_share, word_left = shares(pair_counts, word, len(word_at))
+
         width = max(len(words).bit_length(), 1)
         groups = Steps.arrays(np.bincount((words >> np.uint64(64 - width)).astype("i8"), minlength=1 << width))
-        pointers = Steps.arrays(np.bincount(heads, minlength=len(words)))
+        pairs = Steps.arrays(np.bincount(word[kept_pairs], minlength=len(words)))
+        runs = Steps.arrays(np.bincount(pair_of_run[kept_runs], minlength=len(pair_at))[kept_pairs])
         arrays = {
             "high_bits": np.array([width], "u8"),
             "group_bits": groups["bits"], "group_zeros": groups["zeros"],
             "low": ((words >> np.uint64(32 - width)) & np.uint64(0xFFFFFFFF)).astype("u4"),
-            "count": counts.astype("u4"), "left": _quantised(left),
-            "pointer_bits": pointers["bits"], "pointer_zeros": pointers["zeros"],
-            "next": nexts.astype("u4"), "share": _quantised(share),
+            "count": word_counts, "word_left": _quantised(word_left),
+            "pair_bits": pairs["bits"], "pair_zeros": pairs["zeros"],
+            "second": second[pair_at][kept_pairs].astype("u4"), "pair_share": _quantised(pair_share),
+            "pair_left": _quantised(pair_left[kept_pairs]),
+            "run_bits": runs["bits"], "run_zeros": runs["zeros"],
+            "third": third[goes_on][kept_runs].astype("u4"), "run_share": _quantised(run_share),
         }
         head, at = [], 4096
         for name, array in arrays.items():
@@ -138,18 +210,30 @@ class Shard:
             at += -(-array.nbytes // 8) * 8
         text = json.dumps(head).encode()
         body = b"".join(a.tobytes().ljust(-(-a.nbytes // 8) * 8, b"\0") for a in arrays.values())
-        return (len(text).to_bytes(8, "little") + text).ljust(4096, b"\0") + body
+        data = (len(text).to_bytes(8, "little") + text).ljust(4096, b"\0") + body
+        return data, int(word_counts.sum()), len(words)
 
-    def find(self, words: np.ndarray) -> np.ndarray:
+    def find(self, words: np.ndarray, shards: int) -> np.ndarray:
         """The entry of each word, -1 for unknown ones."""
+        words = _place(words, shards)
         start, stop = self.groups.bounds((words >> np.uint64(64 - self.width)).astype("i8"))
         low = (words >> np.uint64(32 - self.width)) & np.uint64(0xFFFFFFFF)
         return _search(self.low, low.astype("u4"), start, stop)
 
-    def follow(self, entries: np.ndarray, nexts: np.ndarray) -> np.ndarray:
-        """The probability share of ``nexts`` among the successors of ``entries``; 0 if not there."""
-        found = _search(self.next, nexts, *self.pointers.bounds(entries))
-        return np.where(found >= 0, _PROBABILITY[self.share[found]] if len(self.share) else 0.0, 0.0)
+
+def _follow(steps: Steps, values: np.ndarray, entries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value among the successors of its entry; -1 without entry or value."""
+    found = np.full(len(entries), -1)
+    known = np.flatnonzero(entries >= 0)
+    found[known] = _search(values, wanted[known], *steps.bounds(entries[known]))
+    return found
+
+
+def _pick(quantised: np.ndarray, found: np.ndarray, otherwise: float) -> np.ndarray:
+    """The probabilities at the places found, ``otherwise`` where that is -1."""
+    picked = np.full(len(found), otherwise)
+    picked[found >= 0] = _PROBABILITY[quantised[found[found >= 0]]]
+    return picked
 
 
 @dataclass(frozen=True)
@@ -158,87 +242,81 @@ class LanguageModel:
 
     folder: str
     shards: int
+    texts: int
     tokens: int
     words: int
 
     @cached_property
-    def _open(self) -> dict[int, Shard | None]:
+    def _held(self) -> dict[int, memoryview]:
         return {}
 
-    def shard(self, n: int) -> Shard | None:
-        if n not in self._open:
-            store, folder = fs.FileSystem.from_uri(self.folder)
-            path = f"{folder}/{n}.trie"
-            self._open[n] = None
-            if store.get_file_info(path).type != fs.FileType.NotFound:
-                with tempfile.TemporaryFile() if store.type_name != "local" else open(path, "rb") as file:
-                    if store.type_name != "local":  # a copy without a name, gone with this process
-                        with store.open_input_stream(path) as source:
-                            shutil.copyfileobj(source, file)
-                        file.flush()
-                    self._open[n] = Shard(memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)))
-        return self._open[n]
+    def _shard(self, n: int) -> tuple[Shard | None, mmap.mmap | None]:
+        """A shard, with its memory map if the store has files; None if no word is in it."""
+        store, folder = fs.FileSystem.from_uri(self.folder)
+        path = f"{folder}/{n}.trie"
+        if store.type_name == "local":
+            try:
+                with open(path, "rb") as file:
+                    mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+            except FileNotFoundError:
+                return None, None
+            return Shard(memoryview(mapped)), mapped
+        if n not in self._held:
+            if sum(map(len, self._held.values())) > _HELD_BYTES:
+                self._held.clear()
+            if store.get_file_info(path).type == fs.FileType.NotFound:
+                self._held[n] = memoryview(b"")
+            else:
+                with store.open_input_stream(path) as file:
+                    self._held[n] = memoryview(file.read())
+        return (Shard(self._held[n]) if len(self._held[n]) else None), None
 
     def score(self, texts: list[bytes]) -> pd.DataFrame:
         """Tokens, known tokens and both log10 probabilities of each text."""
-        heads, tokens, text = _pairs(texts)
-        words, at = np.unique(np.concatenate([heads, _contexts(heads), tokens]), return_inverse=True)
-        heads_at, tokens_at = at[: -len(tokens)], at[-len(tokens) :]
-        entry, count, left = np.full(len(words), -1), np.zeros(len(words)), np.ones(len(words))
-        share = np.zeros(len(heads_at))
-        nexts = np.tile((tokens >> np.uint64(32)).astype("u4"), 2)
-        home = (words % np.uint64(self.shards)).astype("i4")
-        by_home = np.argsort(home, kind="stable")
-        pair_home = home[heads_at]
-        pairs_by_home = np.argsort(pair_home, kind="stable")
-        bounds = np.searchsorted(home[by_home], np.arange(self.shards + 1))
-        pair_bounds = np.searchsorted(pair_home[pairs_by_home], np.arange(self.shards + 1))
-        for n in np.unique(home).tolist():
-            shard = self.shard(n)
+        runs = Runs(texts)
+        order = np.argsort(runs.first)
+        homes = _home(runs.first[order], self.shards)
+        n = len(runs.tokens)
+        count, share_two, share_three = np.zeros(n), np.zeros(n), np.zeros(n)
+        left_one, left_two = np.ones(n), np.ones(n)
+        cuts = np.append(_firsts(homes), len(homes)).tolist() if len(homes) else []
+        for begin, end in zip(cuts, cuts[1:]):
+            shard, mapped = self._shard(int(homes[begin]))
             if shard is None:
                 continue
-            mine = by_home[bounds[n] : bounds[n + 1]]
-            entry[mine] = found = shard.find(words[mine])
-            mine, found = mine[found >= 0], found[found >= 0]
-            count[mine], left[mine] = shard.count[found], _PROBABILITY[shard.left[found]]
-            pairs = pairs_by_home[pair_bounds[n] : pair_bounds[n + 1]]
-            pairs = pairs[entry[heads_at[pairs]] >= 0]
-            share[pairs] = shard.follow(entry[heads_at[pairs]], nexts[pairs])
-        alone = (count[tokens_at] + 1) / (self.tokens + self.words + 1)
-        after_one, after_two = np.split(share, 2)
-        left_one, left_two = np.split(left[heads_at], 2)
-        n = len(texts)
+            mine = order[begin:end]
+            at = runs.at[mine]
+            firsts = _firsts(runs.first[mine])  # a word is searched once, however often it occurs
+            times = np.diff(np.append(firsts, len(mine)))
+            word = np.repeat(shard.find(runs.first[mine[firsts]], self.shards), times)
+            pair = _follow(shard.pairs, shard.second, word, runs.second[mine])
+            third = _follow(shard.runs, shard.third, pair, runs.third[mine])
+            count[at[word >= 0]] = shard.count[word[word >= 0]]
+            left_one[at] = _pick(shard.word_left, word, 1.0)
+            share_two[at] = _pick(shard.pair_share, pair, 0.0)
+            left_two[at] = _pick(shard.pair_left, pair, 1.0)
+            share_three[at] = _pick(shard.run_share, third, 0.0)
+            if mapped is not None:
+                mapped.madvise(mmap.MADV_DONTNEED)  # the pages stay in the system's cache
+        count[runs.tokens == _END] = self.texts
+        is_token = runs.tokens != _BEGIN
+        alone = (count + 1) / (self.tokens + self.words + 1)
+        after_one = np.roll(share_two, 1) + np.roll(left_one, 1) * alone
+        after_two = np.roll(share_three, 2) + np.roll(left_two, 2) * after_one
+        first = np.roll(~is_token, 1)  # has no word but the beginning before it
+        text = np.repeat(np.arange(len(texts)), runs.sizes)
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.bincount(text, values[is_token], len(texts))
+
         return pd.DataFrame(
             {
-                "n_tokens": np.bincount(text, minlength=n),
-                "n_known": np.bincount(text, count[tokens_at] > 0, n).astype("i8"),
-                "base_score": np.bincount(text, np.log10(alone), n),
-                "score": np.bincount(text, np.log10(after_two + left_two * (after_one + left_one * alone)), n),
+                "n_tokens": runs.sizes, "n_known": total(count > 0).astype("i8"), "base_score": total(np.log10(alone)),
+                "score": total(np.log10(np.where(first, after_one, after_two))),
             }
         )
 
 
-def _pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every token of the texts with the one before it, and the number of its text."""
-    heads, tokens = [], []
-    for text in texts:
-        words = scramble(word_hashes(text.lower().split()))
-        heads += [[_BEGIN], words]
-        tokens += [words, [_END]]
-    sizes = [len(words) + 1 for words in tokens[::2]]
-    return (
-        np.concatenate(heads).astype("u8"), np.concatenate(tokens).astype("u8"),
-        np.repeat(np.arange(len(texts)), sizes),
-    )
-
-
-def _contexts(heads: np.ndarray) -> np.ndarray:
-    """Each of ``heads`` together with the word before it, as one hash."""
-    before = np.append(_BEGIN, heads[:-1])
-    before[heads == _BEGIN] = _BEGIN
-    return scramble(join_hashes(before, heads, 1))
-
-
 def _batches(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
     """Lists of texts of some megabytes together, so that memory doesn't follow their number."""
     batch, size = [], 0
@@ -262,60 +340,51 @@ def fit_language_model(
     Runs of two and three words seen fewer than ``least`` times aren't stored.
     What the ``discount`` and they leave over goes to runs of one word less.
     NULL counts as the empty text. A table without rows gives a model that
-    knows no word.
+    knows no word. ``shard_bytes`` of text make one shard, on average.
     """
     folder = scratch_dir(docs.sparkSession, "language-model")
     texts = docs.select(utf8(F.col(text_col)).alias("text"))
-    shards = ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes) + 1
+    n_texts, size = texts.agg(F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
+    shards = ceil((size or 0) / shard_bytes) + 1
+    # A row has the runs of one batch in one shard: each first word, second and third once.
+    kinds = {"words": "u8", "n_seconds": "u4", "seconds": "u4", "n_thirds": "u4", "thirds": "u4", "counts": "u4"}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(text for b in batches for text in b.column(0).to_pylist()):
-            heads, tokens, _ = _pairs(batch)
-            words, at = np.unique(np.concatenate([tokens, _contexts(heads), [_BEGIN]]), return_inverse=True)
-            tokens_at, contexts_at = at[: len(tokens)], at[len(tokens) : -1]
-            heads_at = np.where(heads == _BEGIN, at[-1], np.roll(tokens_at, 1))
-            counts = np.bincount(tokens_at, minlength=len(words))
-            order = np.argsort(words % np.uint64(shards), kind="stable")
-            home, rank = (words % np.uint64(shards))[order], np.argsort(order)
-            head = rank[np.append(heads_at, contexts_at)].astype("u8")
-            pairs, found = np.unique(
-                (head << np.uint64(32)) | np.tile(tokens >> np.uint64(32), 2), return_counts=True
-            )
-            head = (pairs >> np.uint64(32)).astype("i8")
-            sizes = np.bincount(head, minlength=len(words)).astype("u4")
-            cuts = np.searchsorted(home, np.arange(shards + 1))
-            pair_cuts = np.searchsorted(head, cuts)
-            columns = [[] for _ in range(6)]
-            for n in np.unique(home).tolist():
-                n = int(n)
-                mine, own = slice(cuts[n], cuts[n + 1]), slice(pair_cuts[n], pair_cuts[n + 1])
+            runs = Runs(batch)
+            tail = _tail(runs.second, runs.third)
+            order = np.lexsort((tail, runs.first))
+            first, tail = runs.first[order], tail[order]
+            new = _firsts(first, tail)
+            counts = np.diff(np.append(new, len(first))).astype("u4")
+            first, tail = first[new], tail[new]
+            second, homes = (tail >> np.uint64(32)).astype("u4"), _home(first, shards)
+            cuts = np.append(_firsts(homes), len(homes)).tolist()
+            columns = {name: [] for name in ("shard", *kinds)}
+            for begin, end in zip(cuts, cuts[1:]):
+                pairs, words = _firsts(first[begin:end], second[begin:end]), _firsts(first[begin:end])
                 row = (
-                    words[order][mine], counts[order][mine].astype("u4"), sizes[mine],
-                    pairs[own].astype("u4"), found[own].astype("u4"),
+                    first[begin:end][words], np.diff(np.append(np.searchsorted(pairs, words), len(pairs))),
+                    second[begin:end][pairs], np.diff(np.append(pairs, end - begin)),
+                    tail[begin:end] & np.uint64(0xFFFFFFFF), counts[begin:end],
                 )
-                for column, value in zip(columns, (n, *(a.tobytes() for a in row)), strict=True):
-                    column.append(value)
-            types = [pa.int32()] + [pa.binary()] * 5
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
-
-    names = ["shard", "words", "counts", "sizes", "nexts", "pairs"]
+                columns["shard"].append(int(homes[begin]))
+                for (name, kind), values in zip(kinds.items(), row, strict=True):
+                    columns[name].append(values.astype(kind).tobytes())
+            types = [pa.int32()] + [pa.binary()] * len(kinds)
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns.values(), types, strict=True)], list(columns))
 
     def build(rows: pa.Table) -> pa.Table:
-        words, counts, sizes, nexts, pairs = (
-            np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-            for name, kind in zip(names[1:], ("u8", "u4", "u4", "u4", "u4"), strict=True)
-        )
-        known, at = np.unique(words, return_inverse=True)
-        key = (np.repeat(at, sizes).astype("u8") << np.uint64(32)) | nexts
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else order
-        pairs = np.add.reduceat(pairs[order].astype("i8"), first) if len(key) else pairs
-        key = key[first]
-        totals = np.bincount(at, counts, len(known)).astype("i8")
-        data = Shard.build(
-            known, totals, (key >> np.uint64(32)).astype("i8"), key.astype("u4"), pairs, least, discount
+        words, n_seconds, seconds, n_thirds, thirds, counts = (
+            np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in kinds.items()
         )
+        first = np.repeat(np.repeat(words, n_seconds), n_thirds)
+        tail = _tail(np.repeat(seconds, n_thirds), thirds)
+        order = np.lexsort((tail, first))
+        first, tail = first[order], tail[order]
+        new = _firsts(first, tail)
+        totals = _sums(counts[order].astype("i8"), new)
+        data, n_tokens, n_words = Shard.build(first[new], tail[new], totals, least, discount, shards)
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path)
         n = rows["shard"][0].as_py()
@@ -323,12 +392,13 @@ def fit_language_model(
         with store.open_output_stream(draft) as file:
             file.write(data)
         store.move(draft, f"{path}/{n}.trie")
-        return pa.table({"tokens": [int(totals.sum())], "words": [int((totals > 0).sum())]})
+        return pa.table({"tokens": [n_tokens], "words": [n_words]})
 
-    schema = "shard int, words binary, counts binary, sizes binary, nexts binary, pairs binary"
+    schema = ", ".join(["shard int", *[f"{name} binary" for name in kinds]])
     built = texts.mapInArrow(count, schema).groupBy("shard").applyInArrow(build, "tokens long, words long")
+    # The beginnings of the texts count for their ends.
     total = built.agg(F.sum("tokens"), F.sum("words")).first()
-    return LanguageModel(folder, shards, total[0] or 0, total[1] or 0)
+    return LanguageModel(folder, shards, n_texts, total[0] or 0, total[1] or 0)
 
 
 def text_scores(model: LanguageModel, text: Column) -> Column:

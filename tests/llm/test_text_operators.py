@@ -320,7 +320,7 @@ def test_language_model_is_the_plain_one(docs, none, options, least):
     texts = [r.text for r in docs.collect()]
     tokens = [[b" begin", *words_of((t or "").lower()), b" end"] for t in texts]
     single = Counter(w for t in tokens for w in t[1:])
-    runs = Counter(r for t in tokens for r in [*zip(t, t[1:]), *zip([t[0], *t], t, t[1:])])
+    runs = Counter(r for t in tokens for r in [*zip(t, t[1:]), *zip(t, t[1:], t[2:])])
     heads = Counter()
     for run, n in runs.items():
         heads[run[:-1]] += n
@@ -335,8 +335,9 @@ def test_language_model_is_the_plain_one(docs, none, options, least):
         words = [b" begin", *words_of((row.text or "").lower()), b" end"]
         alone = [(single[w] + 1) / total for w in words[1:]]
         exact = 0
-        for run, p in zip(zip([words[0], *words], words, words[1:]), alone):
-            for part in (run[1:], run):
+        for i, p in enumerate(alone):
+            run = tuple(words[max(i - 1, 0) : i + 2])
+            for part in (run[-2:], run)[: i + 1]:
                 p = kept.get(part, 0) + left[part[:-1]] * p
             exact += math.log10(p)
         assert row.s.n_tokens == len(alone) and row.s.base_score == pytest.approx(sum(map(math.log10, alone)))
