@@ -55,6 +55,8 @@ class QualityModel:
         return (bad - good) / np.maximum(good + bad, 1)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
+        if not self.slope:  # nothing was learned but how common good text is
+            return np.full(len(texts), 1 / (1 + np.exp(-self.offset)))
         return 1 / (1 + np.exp(-(self.slope * self.difference(texts) + self.offset)))
 
 
@@ -71,6 +73,24 @@ def _logistic_fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0] / scale), float(weights[1])
 
 
+def _pieces(text: Column, most: int) -> Column:
+    """Up to ``most`` pieces of ``text``, spread evenly over its whole length; all of it if it has no more."""
+    n = F.ceil(F.length(text) / CHUNK_BYTES)
+    taken = F.least(n, F.lit(most))
+    return F.transform(
+        F.sequence(F.lit(0).cast("long"), taken - 1),
+        lambda i: F.substr(text, (F.floor(i * n / taken) * CHUNK_BYTES + 1).cast("int"), F.lit(CHUNK_BYTES)),
+    )
+
+
+def _dictionary(pieces: list[bytes], most_bytes: int) -> bytes:
+    size = min(most_bytes, sum(map(len, pieces)) // 4)
+    try:
+        return zstandard.train_dictionary(max(size, 1024), pieces).as_bytes()
+    except zstandard.ZstdError:  # too little text to choose from: all of it serves
+        return b" ".join(pieces)[-most_bytes:]
+
+
 def fit_quality_model(
     texts: DataFrame,
     labels: DataFrame,
@@ -78,51 +98,47 @@ def fit_quality_model(
     text_col: str = "text",
     label_col: str = "quality",
     per_label: int = 4000,
-    max_chars: int = 20_000,
+    per_text: int = 16,
     dictionary_bytes: int = 112_640,
 ) -> QualityModel:
     """Fit the model on a bounded sample of the labelled rows.
 
     The sample holds at most ``per_label`` rows of each label, chosen by a hash
-    of their id, and of these the ones of up to ``max_chars`` characters; only
-    it reaches the driver. Half of it makes the dictionaries, the other half
-    the curve, weighted so that the score reflects how common the labels are.
-    NULL ids, texts and labels teach nothing. Raises ValueError without at
-    least 16 usable rows of each label.
+    of their id, with up to ``per_text`` pieces of 1,024 characters from all over
+    each text; only it reaches the driver. Half of the rows make the
+    dictionaries, the other half the curve, weighted so that the score reflects
+    how common the labels are. NULL ids, texts and labels teach nothing, nor do
+    empty texts. With fewer than 16 usable rows of a label, the model gives
+    every text the share of good labels, and 0.5 without any.
     """
-    labels = labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
-    labels = labels.dropna().groupBy("_id").agg(F.min("_label").alias("_label"))
-    counts = {row._label: row["count"] for row in labels.groupBy("_label").count().collect()}
-    order = row_hash(F.col("_id"), 3)
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    labels = labels.dropna().groupBy("id").agg(F.min("label").alias("label"))
+    counts = {0: 0, 1: 0} | {row.label: row["count"] for row in labels.groupBy("label").count().collect()}
+    order = row_hash(F.col("id"), 3)
     chosen = [
-        labels.filter(F.col("_label") == label).orderBy(order, "_id").limit(per_label)
-        for label in (0, 1)
+        labels.filter(F.col("label") == label).orderBy(order, "id").limit(per_label) for label in (0, 1)
     ]
     rows = (
-        texts.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-        .filter(F.length("_text").between(1, max_chars))
-        .join(F.broadcast(chosen[0].union(chosen[1])), "_id")  # at most 2 * per_label rows
-        .select("_label", "_text").orderBy(order, "_text").limit(4 * per_label).collect()
+        texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        .filter(F.length("text") > 0)
+        .join(F.broadcast(chosen[0].union(chosen[1])), "id")  # at most 2 * per_label rows
+        .select("id", "label", _pieces(F.col("text"), per_text).alias("pieces"))
+        .orderBy(order, "pieces").limit(4 * per_label).collect()
     )
-    found = {label: [r._text.encode() for r in rows if r._label == label] for label in (0, 1)}
+    found = {label: [[p.encode() for p in r.pieces] for r in rows if r.label == label] for label in (0, 1)}
     if min(map(len, found.values())) < 16:
-        raise ValueError("a quality model needs at least 16 texts of each label")
-
-    def dictionary(label: int) -> bytes:
-        pieces = [
-            text[i : i + CHUNK_BYTES]
-            for text in found[label][::2]
-            for i in range(0, min(len(text), 4 * CHUNK_BYTES), CHUNK_BYTES)
-        ]
-        size = min(dictionary_bytes, sum(map(len, pieces)) // 4)
-        return zstandard.train_dictionary(max(size, 1024), pieces).as_bytes()
+        return QualityModel(b"", b"", 0.0, float(np.log((counts[1] + 0.5) / (counts[0] + 0.5))))
 
-    model = QualityModel(dictionary(1), dictionary(0))
-    held = {label: model.difference(texts[1::2]) for label, texts in found.items()}
+    good, bad = (
+        _dictionary([p for text in found[label][::2] for p in text[:: max(1, len(text) // 4)]], dictionary_bytes)
+        for label in (1, 0)
+    )
+    model = QualityModel(good, bad)
+    held = {label: model.difference([b"".join(text) for text in of_label[1::2]]) for label, of_label in found.items()}
     prior = np.log((counts[1] / len(held[1])) / (counts[0] / len(held[0])))
     x = np.concatenate([held[0], held[1]])
     slope, offset = _logistic_fit(x, np.repeat([0.0, 1.0], [len(held[0]), len(held[1])]))
-    return QualityModel(model.good, model.bad, slope, offset + float(prior))
+    return QualityModel(good, bad, slope, offset + float(prior))
 
 
 def quality_score(docs: DataFrame, model: QualityModel, text_col: str = "text") -> Column:
