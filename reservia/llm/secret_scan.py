@@ -24,8 +24,8 @@ ASSIGN = rf"((?i:password|passwd|secret|token|api_?key)){_ASSIGNED}([A-Za-z0-9+/
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{16,}+"
 #: Names and keys of accounts, addresses of services, and random-looking strings.
-IDENTIFIER = rf"(?<!\w)(?i:client_?id|user(?:name)?|login|account)(?!\w){_ASSIGNED}[A-Za-z0-9@._-]{{4,64}}"
-ENDPOINT = r"""(?<!\w)(?:https?|ftp|jdbc:\w{1,20}|s3|amqp|redis)://[^\s"'<>]{4,200}"""
+IDENTIFIER = rf"(?<!\w)(?i:client_?id|user(?:name)?|login|account)(?!\w){_ASSIGNED}[A-Za-z0-9@._-]{{4,}}+"
+ENDPOINT = r"""(?<!\w)(?:https?|ftp|jdbc:\w{1,20}|s3|amqp|redis)://[^\s"'<>]{4,}+"""
 RANDOM = (
     r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
     r"[A-Za-z0-9+/_-]{20,}+={0,2}+(?![A-Za-z0-9+/_=.-])"
