@@ -31,6 +31,7 @@ PHONE = (
 PERSONAL = "|".join([EMAIL, ADDRESS, DATE, CARD, SOCIAL, PHONE])
 
 _ROUNDS = 8  #: even, so that both halves end where they began
+_RETRIES = 20  #: leave one number in 10**20 invalid
 _FIRST_DAY = "1900-01-01"
 #: Notations of dates, whatever separates their parts; the first that fits a date is taken.
 _DATE_FORMATS = ["yyyy-MM-dd", "dd-MM-yyyy", "MM-dd-yyyy", "d-M-yyyy", "M-d-yyyy"]
@@ -171,6 +172,18 @@ def _phone(value: Column, key: str) -> Column:
     return let(other, lambda d: _refill(value, d))
 
 
+def _social(value: Column, key: str) -> Column:
+    """Permute the digits, again where the result is no valid number, which is about every tenth time."""
+
+    def permuted(text: Column) -> Column:
+        return permute_text(text, f"{key}|social")
+
+    steps = F.sequence(F.lit(1), F.lit(_RETRIES))
+    return F.aggregate(
+        steps, permuted(value), lambda text, _: F.when(text.rlike(f"^{SOCIAL}$"), text).otherwise(permuted(text))
+    )
+
+
 def _kind(value: Column) -> Column:
     return (
         F.when(value.contains("@"), "email")
@@ -189,7 +202,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(kind == "address", _address(value, key))
         .when(kind == "date", _date(value, key))
         .when(kind == "card", _card(value, key))
-        .when(kind == "social", permute_text(value, f"{key}|social"))
+        .when(kind == "social", _social(value, key))
         .otherwise(_phone(value, key))
     ))
 
@@ -199,19 +212,26 @@ def pseudonymise(
 ) -> DataFrame:
     """``docs`` with the personal data in ``text_col`` replaced; all other columns stay.
 
-    ``count_col`` names a column to add with the number of values replaced. NULL
-    and empty texts stay as they are, as do texts without personal data.
+    ``count_col`` names a column to add with the number of values replaced; card
+    numbers without a valid check digit and impossible dates stay and don't
+    count. NULL and empty texts stay as they are, as do texts without personal data.
     """
     text = F.col(f"`{text_col}`")
-    found = matches(text, PERSONAL)
-    others = F.transform(found, lambda value: pseudonym(value, key))
-    pieces = F.zip_with(
-        gaps(text, PERSONAL), others,
-        lambda gap, other: F.concat(gap, F.coalesce(other, F.lit(""))),
-    )
-    changed = docs.withColumn("_found", F.size(found)).withColumn(
-        text_col, F.when(F.col("_found") > 0, F.array_join(pieces, "")).otherwise(text)
-    )
+
+    def replaced(found: Column) -> Column:
+        others = F.transform(found, lambda value: pseudonym(value, key))
+        return let(others, lambda other: F.struct(
+            F.array_join(F.zip_with(
+                gaps(text, PERSONAL), other, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))
+            ), "").alias("text"),
+            F.size(F.filter(F.zip_with(found, other, lambda a, b: a != b), lambda differs: differs)).alias("n"),
+        ))
+
+    name = "replaced"
+    while name in docs.columns:
+        name += "_"
+    changed = docs.withColumn(name, let(matches(text, PERSONAL), lambda found: F.when(F.size(found) > 0, replaced(found))))
+    changed = changed.withColumn(text_col, F.coalesce(f"{name}.text", text))
     if count_col:
-        changed = changed.withColumn(count_col, F.coalesce("_found", F.lit(0)).cast("long"))
-    return changed.drop("_found")
+        changed = changed.withColumn(count_col, F.coalesce(f"{name}.n", F.lit(0)).cast("long"))
+    return changed.drop(name)
