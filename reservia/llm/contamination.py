@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reservia.llm.patterns import let
+from reservia.llm.text import without_rows
 from reservia.session import materialize
 
 #: What separates words: all of ASCII but letters and digits.
@@ -33,13 +34,18 @@ def words_of(text: Column) -> Column:
     return F.coalesce(_split(F.translate(text, _UPPER, _LOWER)), F.array().cast("array<string>"))
 
 
+def _folded(text: Column) -> Column:
+    """``text`` in lower case, with one form of the letter sigma, whose other depends on what follows."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
+
+
 def folded_words_of(text: Column) -> Column:
     """As ``words_of``, with all letters in lower case, which is faster.
 
     Words that are equal in ``words_of`` are equal here too, so the index finds
     all phrases with these, and some more that the comparison then rejects.
     """
-    return _split(F.lower(text))
+    return _split(_folded(text))
 
 
 def phrases_of(items: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
@@ -75,9 +81,9 @@ def find_passages(
 
     ``n_words``; ``n_hit``, the words inside an occurrence of a window; ``found``,
     the occurrences as structs of start, length and item ids, in order;
-    ``item_ids``, the distinct ids in them as sorted text; ``n_near``, windows
-    whose ``probes`` rarest terms stand up to ``slack`` words off their places
-    without the whole window occurring there. NULL and empty texts have no
+    ``item_ids``, the distinct ids in them as sorted text; ``near``, as ``found``,
+    the places where a window's ``probes`` rarest terms stand, up to ``slack``
+    words off theirs, but not the whole window. NULL and empty texts have no
     words. Item ids that are NULL count as hits but have no name to list.
     """
     texts = docs.select(
@@ -93,7 +99,7 @@ def find_passages(
 
     # How often the corpus has each term of the items.
     slots = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "term"))
-    slots = slots.withColumn("term", F.lower("term"))
+    slots = slots.withColumn("term", _folded(F.col("term")))
     vocabulary = materialize(slots.select("term").distinct(), "test-terms")
     counts = materialize(_postings(words, vocabulary).groupBy("term").count(), "test-term-counts")
 
@@ -130,39 +136,35 @@ def find_passages(
         F.col("id").alias(id_col),
         F.col("text").alias(text_col),
         F.size(F.coalesce(_split(F.col("text")), F.array().cast("array<string>"))).cast("long").alias("n_words"),
-        F.coalesce(F.size("candidates"), F.lit(0)).alias("n_candidates"),
         F.when(
             F.col("candidates").isNotNull(),
-            let(words_of(F.col("text")), lambda words: _occurrences(words, F.col("candidates"))),
-        ).alias("found"),
-    ).select(
+            let(words_of(F.col("text")), lambda words: _compared(words, F.col("candidates"))),
+        ).alias("compared"),
+    ).select(id_col, text_col, "n_words", _places("exact").alias("found"), _places("near").alias("near")).select(
         id_col, text_col, "n_words",
-        F.coalesce(_covered("found"), F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("found", F.array().cast("array<struct<start:int,length:int,items:array<string>>>"))
-        .alias("found"),
-        F.coalesce(
-            F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda f: f["items"])))),
-            F.array().cast("array<string>"),
-        ).alias("item_ids"),
-        F.when(F.col("found").isNull(), 0)
-        .otherwise(F.col("n_candidates") - F.size("found")).cast("long").alias("n_near"),
+        _covered("found").cast("long").alias("n_hit"),
+        "found",
+        F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda f: f["items"])))).alias("item_ids"),
+        "near",
     )
 
 
-def _occurrences(words: Column, candidates: Column) -> Column:
-    """The candidates whose every word stands in the text, by start."""
-    exact = F.filter(
-        candidates,
-        lambda c: (c.start >= 0)
-        & (F.slice(words, F.greatest(c.start, F.lit(0)) + 1, F.size(c.phrase)) == c.phrase),
-    )
-    found = F.transform(
-        exact,
-        lambda c: F.struct(
-            c.start.alias("start"), F.size(c.phrase).alias("length"), c["items"].alias("items")
-        ),
-    )
-    return F.array_sort(found)
+def _compared(words: Column, candidates: Column) -> Column:
+    """The places of the candidates, in two lists: where every word stands in the text, and the others."""
+
+    def place(c: Column) -> Column:
+        start = F.greatest(c.start, F.lit(0))
+        exact = (c.start >= 0) & (F.slice(words, start + 1, F.size(c.phrase)) == c.phrase)
+        return F.struct(start.alias("start"), F.size(c.phrase).alias("length"), c["items"].alias("items"), exact.alias("exact"))
+
+    return F.array_sort(F.transform(candidates, place))
+
+
+def _places(kind: str) -> Column:
+    """The ``exact`` or the ``near`` places of the column ``compared``; none for NULL."""
+    chosen = F.filter("compared", lambda c: c.exact if kind == "exact" else ~c.exact)
+    plain = F.transform(chosen, lambda c: F.struct(c.start.alias("start"), c.length.alias("length"), c["items"].alias("items")))
+    return F.coalesce(plain, F.array().cast("array<struct<start:int,length:int,items:array<string>>>"))
 
 
 def _covered(found: str) -> Column:
@@ -187,10 +189,12 @@ def is_contaminated(n_hit: Column, n_words: Column, least_percent: int = 5) -> C
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that are not contaminated by ``items``, with their columns unchanged."""
+    """The rows of ``docs`` that are not contaminated by ``items``, with their columns unchanged.
+
+    Repeated rows go or stay together. NULL and empty texts stay.
+    """
     found = find_passages(docs, items, id_col=id_col, text_col=text_col)
     bad = found.filter(is_contaminated(F.col("n_hit"), F.col("n_words"))).select(
-        F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_digest")
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest")
     )
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_digest"))
-    return docs.join(bad, same, "left_anti")
+    return without_rows(docs, bad, id_col, text_col)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reservia.llm.text import row_hash, word_count
+from reservia.llm.text import packed_rows, row_hash, unpacked, word_count
 from reservia.session import materialize
 
 _RANGES = 64  #: ranges of shards into which the top of the tree is split at once
@@ -258,14 +258,15 @@ def _deal_blocks(drawn: DataFrame, n_sources: int, n_shards: int, seed: int) ->
 def mixed_texts(
     docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 7
 ) -> DataFrame:
-    """The rows of ``docs`` as often as ``mix`` takes them, shard by shard, shuffled in each."""
-    places = mix.select(
-        F.col(id_col).alias("_id"), F.col("digest").alias("_digest"), F.col("shards").alias("_at")
-    ).dropDuplicates(["_id", "_digest"])
-    found = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_digest"))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    rows = docs.join(places.filter(F.size("_at") > 0), found).select(
-        *columns, F.posexplode("_at").alias("_round", "_shard")
+    """The rows of ``docs`` as often as ``mix`` takes them, shard by shard, shuffled in each.
+
+    Repeated rows share one place in the mix and are each taken as often. NULL
+    and empty texts count no words and come as often as their block.
+    """
+    places = mix.select(F.col(id_col).alias("id"), "digest", "shards").dropDuplicates(["id", "digest"])
+    found = F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_digest") == F.col("digest"))
+    rows = packed_rows(docs, id_col, text_col).join(places.filter(F.size("shards") > 0), found).select(
+        "row", "row_id", F.posexplode("shards").alias("nth", "shard")
     )
-    order: Column = row_hash(F.struct(F.col(id_col), F.col("_round")), seed + 2)
-    return rows.repartition("_shard").sortWithinPartitions("_shard", order).select(*columns)
+    order: Column = row_hash(F.struct("row_id", "nth"), seed + 2)
+    return unpacked(rows.repartition("shard").sortWithinPartitions("shard", order), docs)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from reservia.llm import (
 )
 from reservia.session import table_path
 
+log = logging.getLogger(__name__)
 
 MIX_SHARE = 1.5  #: words of a mix of sources, as a multiple of the corpus's
 
@@ -99,16 +101,19 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         contamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
-        "n_near",
+        F.size("near").cast("long").alias("n_near"),
     )
 
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The secret behind the pseudonyms: ``spark.reservia.pseudonymKey`` of the session.
 
-    Without it a public default is used, which anyone can undo.
+    Without it a public default is used, which anyone can undo; a warning says so.
     """
-    return spark.conf.get("spark.reservia.pseudonymKey", "public default")
+    key = spark.conf.get("spark.reservia.pseudonymKey", None)
+    if not key:
+        log.warning("spark.reservia.pseudonymKey is not set: anyone can undo the pseudonyms")
+    return key or "public default"
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reservia.llm.text import scramble, window_hashes, word_hashes
+from reservia.llm.text import packed_rows, scramble, unpacked, window_hashes, without_rows, word_hashes
 from reservia.session import materialize
 
 _LEVELS = 3
@@ -261,9 +261,20 @@ def similar_texts(
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without those that are similar to one with a smaller id.
 
-    Rows that share the smallest id of their class and the text stay one row.
-    Rows with a NULL id, and those without words, all stay.
+    Rows are told apart by id and text, so another text with the same id stays.
+    Rows equal in both stay once. Rows with a NULL id all stay, and texts without
+    words are similar to none.
     """
     found = similar_texts(docs, id_col=id_col, text_col=text_col)
-    later = found.filter(F.col(id_col) != F.col("class_id")).select(F.col(id_col).alias("_later")).distinct()
-    return docs.join(later, F.col(id_col) == F.col("_later"), "left_anti")
+    rows = found.filter(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"), "digest").agg(
+        F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("copies")
+    )
+    rows = materialize(rows.filter("id <> class_id or copies > 1"), "similar-rows")
+    kept = without_rows(docs, rows.filter("id <> class_id"), id_col, text_col)
+    repeated = rows.filter("id = class_id")
+    if repeated.isEmpty():
+        return kept
+    same = (F.col("row_id") == F.col("id")) & (F.col("row_digest") == F.col("digest"))
+    copies = packed_rows(kept, id_col, text_col).join(repeated, same, "left_semi")
+    once = unpacked(copies.dropDuplicates(["row_id", "row_digest"]), docs)
+    return without_rows(kept, repeated, id_col, text_col).union(once)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -34,6 +34,26 @@ def row_hash(key: Column, salt: int) -> Column:
     return F.xxhash64(F.lit(salt), key)
 
 
+def packed_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each row whole as ``row``, with its ``row_id`` and ``row_digest``: names that none of its own can clash with."""
+    return docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col(f"`{id_col}`").alias("row_id"), F.xxhash64(f"`{text_col}`").alias("row_digest"),
+    )
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from ``packed_rows``."""
+    return rows.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
+
+
+def without_rows(docs: DataFrame, gone: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` without the rows whose id and text are in ``gone`` (``id``, NULL or not, and ``digest``)."""
+    same = F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_digest") == F.col("digest"))
+    left = packed_rows(docs, id_col, text_col).join(gone.select("id", "digest"), same, "left_anti")
+    return unpacked(left, docs)
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """One unsigned 64-bit hash per word, the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -138,8 +138,9 @@ def test_mix_comes_near_its_targets(docs, none):
     mix = mixing.mix_sources(docs, lambda n: (3, 1, 2)[n % 3], total_share=1.5, block_words=200, shard_words=500)
     rows = mix.collect()
     taken, targets, largest = Counter(), {}, Counter()
+    sizes = dict(enumerate(len(words_of(t)) for t in made_up_texts())) | {None: 5}
     for r in rows:
-        assert len(r.shards) <= 2 and r.size == len(words_of(r.text if "text" in r else None)) or r.size >= 0
+        assert len(r.shards) <= 2 and r.size == sizes[r.doc_id]
         taken[r.source] += r.size * len(r.shards)
         targets[r.source] = r.target
         largest[r.source] = max(largest[r.source], r.size)
@@ -213,8 +214,66 @@ def test_quality_model_tells_labels_apart(spark):
     held = [r for r in scored if r.doc_id % 5 == 0 and r.doc_id < 900]
     assert sum((r.s >= 0.5) == (r.quality == 1) for r in held) >= 0.97 * len(held)
     assert all(0 <= r.s <= 1 for r in scored)
-    with pytest.raises(ValueError):
-        quality_model.fit_quality_model(table.limit(0), table.select("doc_id", "quality"))
+
+
+@pytest.mark.parametrize(("labels", "score"), [([1] * 30 + [0] * 10, 0.74), ([1] * 20, 0.98), ([], 0.5), ([0, 1] * 16, None)])
+def test_quality_model_with_few_labels(spark, labels, score):
+    table = spark.createDataFrame([(i, f"word {i}", q) for i, q in enumerate(labels)], "doc_id long, text string, quality int")
+    model = quality_model.fit_quality_model(table, table.select("doc_id", "quality"))
+    scores = model.score([b"", b"a text", b"x" * 5000])
+    assert len(scores) == 3 and all(0 <= s <= 1 for s in scores)
+    assert score is None or scores == pytest.approx([score] * 3, abs=0.01)
+
+
+def test_quality_is_learned_from_all_parts_of_long_texts(spark):
+    rnd = random.Random(5)
+    same = " ".join(rnd.choices("one two three four five".split(), k=6000))  # both labels begin alike
+    ends = ["calm river stone walk", "CLICK!! WIN$$ NOW!!"]
+    rows = [(i, same + " ".join(rnd.choices(ends[1 - i % 2].split(), k=9000)), i % 2) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_model.fit_quality_model(table, table.select("doc_id", "quality"))
+    good, bad = model.score([ends[0].encode() * 50, ends[1].encode() * 50])
+    assert good > 0.5 > bad
+
+
+def test_rows_that_share_ids_or_column_names(spark):
+    words = [" ".join(f"{c}{k}" for k in range(40)) for c in "abc"]
+    rows = [(1, words[0]), (2, words[0]), (2, words[1]), (3, words[2]), (3, words[2]), (4, ""), (None, words[0]), (None, words[0]), (5, None)]
+    clashing = ["_id", "_found", "_later", "_at", "id", "digest", "row", "shards", "replaced"]
+    table = spark.createDataFrame(rows, "doc_id long, text string").withColumns({c: F.lit("x") for c in clashing})
+    items = spark.createDataFrame([("i", words[2])], "item_id string, text string")
+
+    def left(df):
+        assert df.columns == table.columns and df.filter(" or ".join(f"{c} <> 'x'" for c in clashing)).count() == 0
+        return sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+
+    once = [row for i, row in enumerate(rows) if i not in (1, 4)]
+    assert left(similar_texts.keep_one_of_each(table)) == sorted(once, key=str)
+    assert left(contamination.drop_contaminated(table, items)) == sorted((r for r in rows if r[0] != 3), key=str)
+    assert left(pseudonyms.pseudonymise(table, "key")) == sorted(rows, key=str)
+    mixed = table.withColumn("source", F.lit("s"))
+    places = mixing.mix_sources(mixed, lambda n: 1)
+    assert mixing.mixed_texts(mixed, places).columns == mixed.columns
+
+
+def test_greek_words_and_near_passages(spark):
+    words = [f"w{k}" for k in range(13)]
+    docs = spark.createDataFrame([(1, "x ΟΔΟΣ.Α y"), (2, " ".join(["a", *words[:6], "new", *words[6:]]))], "doc_id long, text string")
+    items = spark.createDataFrame([("g", "ΟΔΟΣ"), ("n", " ".join(words))], "item_id string, text string")
+    found = by_id(contamination.find_passages(docs, items, probes=13))
+    assert found[1].n_hit == 1 and found[1].item_ids == ["g"] and found[1].near == []
+    assert found[2].n_hit == 0 and {(n.start, *n["items"]) for n in found[2].near} <= {(1, "n"), (2, "n")} and found[2].near
+
+
+def test_social_security_numbers_stay_valid(spark):
+    # All numbers here are made up for the test.
+    texts = [f"{100 + i}-{10 + i % 80}-{1000 + 7 * i}" for i in range(400)]
+    card = "4111 1111 1111 1112"  # no valid check digit
+    docs = spark.createDataFrame([*enumerate(texts), (999, card)], "doc_id long, text string")
+    got = by_id(pseudonyms.pseudonymise(docs, "key", count_col="n"))
+    others = [got[i].text for i in range(400)]
+    assert all(re.fullmatch(pseudonyms.SOCIAL, text) for text in others) and len(set(others)) == 400
+    assert (got[999].text, got[999].n) == (card, 0) and sum(got[i].n for i in range(400)) >= 399
 
 
 def test_benchmark_passages(spark, docs, none):
