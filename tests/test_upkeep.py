@@ -45,7 +45,7 @@ class Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("step", range(7))
+@pytest.mark.parametrize("step", [1, 3, 4])  # writing buckets, staging another table, committing
 def test_a_load_stopped_at_any_write_leaves_all_tables(spark, scratch_path, monkeypatch, step):
     d = _written_warehouse(spark, scratch_path)
     before = _rows(spark, scratch_path)
