@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -66,21 +67,44 @@ def words_of(text):
     return (text or "").encode().split()
 
 
-def test_repeated_windows_go(docs, none):
-    got, seen = by_id(repeats.drop_repeats(docs, 20)), set()
-    for i, text in enumerate(made_up_texts()):
+def without_repeats(texts, length):
+    """Words, removed words and kept text of each text, by looking at every window."""
+    out, seen = [], set()
+    for text in texts:
         words, gone = words_of(text), set()
-        for k in range(len(words) - 19):
-            window = tuple(words[k : k + 20])
+        for k in range(len(words) - length + 1):
+            window = tuple(words[k : k + length])
             if window in seen:
-                gone.update(range(k, k + 20))
+                gone.update(range(k, k + length))
             seen.add(window)
-        kept = b" ".join(w for k, w in enumerate(words) if k not in gone).decode()
-        assert tuple(got[i])[1:] == (len(words), len(gone), kept)
+        out.append((len(words), len(gone), b" ".join(w for k, w in enumerate(words) if k not in gone).decode()))
+    return out
+
+
+def test_repeated_windows_go(docs, none):
+    got = by_id(repeats.drop_repeats(docs, 20))
+    assert [tuple(got[i])[1:] for i in range(len(got) - 1)] == without_repeats(made_up_texts(), 20)
     assert any(row.n_removed for row in got.values())
     assert repeats.drop_repeats(none).count() == 0
 
 
+@pytest.mark.parametrize("length", [1, 2, 7, 20])
+def test_repeats_within_a_text_and_in_repeated_rows(spark, length):
+    rnd = random.Random(8)
+    texts = ["a " * 50, "a b " * 30 + "c", "x " + "a b c " * 9, "a " * 19, "a " * 20, "a " * 21, "", None]
+    texts += [" ".join(rnd.choices("ab", k=rnd.randint(1, 90))) for _ in range(30)]
+    rows = list(enumerate(texts)) * 3  # each row three times, in different partitions
+    got = repeats.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), length)
+    expected = [(i, *row) for i, row in enumerate(without_repeats(texts, length)) for _ in range(3)]
+    assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_overlapping_spans_are_joined_within_their_text():
+    spans = [(1, 0, 5, 20), (1, 0, 0, 50), (1, 0, 50, 51), (1, 0, 60, 61), (1, 7, 0, 3), (2, 7, 1, 3), (1, 0, 30, 52)]
+    joined = repeats._joined(np.array(spans, repeats._SPAN))
+    assert joined.tolist() == [(1, 0, 0, 52), (1, 0, 60, 61), (1, 7, 0, 3), (2, 7, 1, 3)]
+
+
 def test_a_line_in_many_texts_takes_no_other_words_along(spark):
     line = " ".join(f"w{k}" for k in range(19))
     rows = [(i, " ".join(f"{line} {n}" for n in range(2500 * i, 2500 * (i + 1)))) for i in range(24)]
