@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reservia.functions.dates import strict_date
 from reservia.session import scratch_dir
-from reservia.sources.tables import RAW_BOOKINGS
+from reservia.sources.tables import RAW_BOOKINGS, stream_table
 from reservia.streaming.upsert_log import current_rows, epoch_writer, reduce_batch
 
 RAW_COLUMNS = RAW_BOOKINGS.fieldNames()
@@ -29,10 +29,7 @@ def booking_stream(
     spark: SparkSession, source_dir: str, file_glob: str = "reservas_brutas*.parquet", max_files: int | None = None
 ) -> DataFrame:
     """New Parquet files of the raw feed in ``source_dir`` as a stream."""
-    reader = spark.readStream.schema(RAW_BOOKINGS).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return stream_table(spark, source_dir, file_glob, RAW_BOOKINGS, max_files)
 
 
 def _start(df: DataFrame, target: str, checkpoint: str, mode: str, once: bool, transform=None) -> StreamingQuery:

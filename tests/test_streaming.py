@@ -1,5 +1,6 @@
 """Streaming jobs: results after the whole input equal the batch jobs, also across a stop and restart."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from reservia.plans import events as E
 from reservia.plans import raw_feed as R
 from reservia.session import table_path
+from reservia.sources.tables import RAW_BOOKINGS
 from reservia.streaming import bookings as SB
 from reservia.streaming import events as SE
 from tests.conftest import data_dir
@@ -103,3 +105,19 @@ def test_latest_events_stream_matches_flattened_events(spark, tmp_path):
     expected = E.flatten_events(spark, data_dir("sf0.01")).drop("n_documents")
     assert got.columns == expected.columns
     assert _rows(got) == _rows(expected)
+
+
+@pytest.fixture
+def feed_in_folder(spark, tmp_path):
+    """Made-up versions of two bookings, written by Spark as a folder of several files."""
+    def version(booking, stars, day):
+        landed = dt.datetime(2025, 2, day)
+        return (booking, "c", "Ana", "Sanz", "ana@red.example", False, 1, "Hotel Sol", stars, "2025-02-01", None, None, 9.5, "Sol", landed)
+
+    rows = [version("r1", 3, 2), version("r1", 4, 5), version("r2", 5, 3)]
+    spark.createDataFrame(rows, RAW_BOOKINGS).repartition(3).write.parquet(table_path(str(tmp_path), "reservas_brutas"))
+    return str(tmp_path)
+
+
+def test_hotel_day_counts_stream_reads_a_table_of_several_files(spark, feed_in_folder):
+    assert _rows(SB.stream_hotel_day_counts(spark, feed_in_folder)) == [("Hotel Sol", dt.date(2025, 2, 1), 2)]
