@@ -121,3 +121,8 @@ def feed_in_folder(spark, tmp_path):
 
 def test_hotel_day_counts_stream_reads_a_table_of_several_files(spark, feed_in_folder):
     assert _rows(SB.stream_hotel_day_counts(spark, feed_in_folder)) == [("Hotel Sol", dt.date(2025, 2, 1), 2)]
+
+
+def test_latest_bookings_stream_reads_a_table_of_several_files(spark, feed_in_folder):
+    got = SB.stream_latest_bookings(spark, feed_in_folder).select("id_reserva", "estrellas")
+    assert _rows(got) == [("r1", 4), ("r2", 5)]
