@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reservia.operators.events import FLAT_COLUMNS
 from reservia.session import scratch_dir
 from reservia.sources.event_graph import entry_fields, explode_graph
-from reservia.sources.tables import EVENT_DOCUMENTS
+from reservia.sources.tables import EVENT_DOCUMENTS, stream_table
 from reservia.streaming.upsert_log import current_rows, epoch_writer, reduce_batch
 
 STATE_COLUMNS = FLAT_COLUMNS + ["doc_id", "_neg_position"]
@@ -39,10 +39,7 @@ def run_latest_events(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str, once: bool = True,
     max_files: int | None = None, file_glob: str = "eventos_api*.parquet",
 ) -> StreamingQuery:
-    reader = spark.readStream.schema(EVENT_DOCUMENTS).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    docs = reader.parquet(source_dir)
+    docs = stream_table(spark, source_dir, file_glob, EVENT_DOCUMENTS, max_files)
     write = epoch_writer(target)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

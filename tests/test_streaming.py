@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reservia.plans import events as E
 from reservia.plans import raw_feed as R
 from reservia.session import table_path
-from reservia.sources.tables import RAW_BOOKINGS
+from reservia.sources.tables import EVENT_DOCUMENTS, RAW_BOOKINGS
 from reservia.streaming import bookings as SB
 from reservia.streaming import events as SE
 from tests.conftest import data_dir
@@ -126,3 +126,14 @@ def test_hotel_day_counts_stream_reads_a_table_of_several_files(spark, feed_in_f
 def test_latest_bookings_stream_reads_a_table_of_several_files(spark, feed_in_folder):
     got = SB.stream_latest_bookings(spark, feed_in_folder).select("id_reserva", "estrellas")
     assert _rows(got) == [("r1", 4), ("r2", 5)]
+
+
+def test_latest_events_stream_reads_a_table_of_several_files(spark, tmp_path):
+    def document(doc, title, day):
+        entry = {"id": "e1", "title": title}
+        return {"doc_id": doc, "descargado_en": dt.datetime(2025, 2, day), "ciudad_consulta": "Sol", "graph": [entry]}
+
+    # Made-up documents: the second one has a newer version of the event.
+    docs = spark.createDataFrame([document(1, "Old", 1), document(2, "New", 2)], EVENT_DOCUMENTS)
+    docs.repartition(2).write.parquet(table_path(str(tmp_path), "eventos_api"))
+    assert _rows(SE.stream_latest_events(spark, str(tmp_path)).select("id", "title")) == [("e1", "New")]
