@@ -1,7 +1,7 @@
 """Column profiling, value frequencies, quartiles and outliers.
 
-Per-column statistics are computed in one aggregate pass over the table and
-then unpivoted to one row per column. Exact quantiles are read off at their
+Per-column statistics are aggregated and then unpivoted to one row per column;
+exact distinct counts take an aggregate for each column. Exact quantiles are read off at their
 positions in the sorted distinct values, each counted once; the ``approx``
 variants use ``percentile_approx``. Top values of a column are found with two grouped aggregates (largest
 count, then smallest value at that count) so no column's values are ever
@@ -11,6 +11,7 @@ gathered into one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,18 @@ def profile_columns(df: DataFrame, approx: bool = False) -> DataFrame:
     ``duplicates`` = rows - distinct values counting NULL as one value;
     ``blanks`` = non-NULL strings empty after removing white space (0 for
     other types). With ``approx``, distinct counts are HyperLogLog++ estimates.
+
+    Exact counts take each column in an aggregate of its own, which reads only
+    that column: counting them together would copy every row once per column
+    and hold the distinct values of all of them in one task.
     """
+    if approx:
+        return _profile(df, approx)
+    return reduce(DataFrame.unionAll, [_profile(df.select(F.col(f"`{c}`")), approx) for c in df.columns])
+
+
+def _profile(df: DataFrame, approx: bool) -> DataFrame:
+    """:func:`profile_columns` with all columns in one aggregate."""
     fields = df.schema.fields
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):

@@ -214,6 +214,14 @@ def test_profile_columns_match_pandas(spark):
         assert got[c] == (dtype, n - nulls, nulls, round(100 * nulls / n, 2), distinct, dups, blanks)
 
 
+def test_profile_columns_does_not_copy_rows_for_each_column(spark):
+    df = spark.createDataFrame([(1, "x", 2.5), (1, " ", None)], "a long, b string, c double")
+    profile = profiling.profile_columns(df)
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert [(r.column_name, r.distinct_values, r.blanks) for r in profile.collect()] == [("a", 1, 0), ("b", 2, 1), ("c", 1, 0)]
+
+
+
 def test_describe_categorical_ties_and_all_null(spark):
     df = spark.createDataFrame([("b", True, None), ("a", False, None), ("b", False, None), ("a", None, None)], "s string, f boolean, z string")
     got = {r.column_name: tuple(r)[1:] for r in profiling.describe_categorical(df).collect()}
